@@ -506,3 +506,67 @@ def run_duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def now_utc() -> datetime:
     return datetime.now(timezone.utc)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def _stream_paths(data_dir: str) -> tuple[str, str]:
+    # A file stream source needs a folder or a glob; a one-name glob picks the
+    # single table file itself.
+    d = data_dir.rstrip("/")
+    return f"{d}/{{event_calls.parquet}}", f"{d}/{{market_calls.parquet}}"
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming ingest of the call tables into a new warehouse; after the
+    stream drains, the rows each run holds in the four bronze tables."""
+    from fixturehouse.plans.jobs import StoredBronze
+    from fixturehouse.streaming.ingest import StreamIngest
+
+    b = Layers(spark, data_dir).bronze
+    root = session.scratch_dir(spark, "stream-ingest")
+    job = StreamIngest(spark, root, b.ledger, b.id_lines)
+    job.run(*_stream_paths(data_dir), checkpoint=f"{root}/_checkpoint")
+    return Bronze.counts_per_run(StoredBronze(job.wh), b.ledger)
+
+
+def stream_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request outcomes maintained from the call streams."""
+    from fixturehouse.streaming.outcomes import StreamOutcomes
+
+    root = session.scratch_dir(spark, "stream-outcomes")
+    job = StreamOutcomes(spark, root)
+    job.run(*_stream_paths(data_dir), checkpoint=f"{root}/_checkpoint")
+    return job.result()
+
+
+def stream_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-seen copy of each embedded series per run, kept as streaming state."""
+    from fixturehouse.streaming.outcomes import StreamDistinctSeries
+
+    root = session.scratch_dir(spark, "stream-series")
+    job = StreamDistinctSeries(spark, root)
+    job.run(*_stream_paths(data_dir), checkpoint=f"{root}/_checkpoint")
+    return job.result()
+
+
+def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming ingest that refreshes silver and the event mart after each
+    micro-batch; returns the published event mart once the stream drains."""
+    from fixturehouse.plans.jobs import GateFailed
+    from fixturehouse.streaming.ingest import StreamIngest
+
+    b = Layers(spark, data_dir).bronze
+    root = session.scratch_dir(spark, "stream-gold")
+    job = StreamIngest(spark, root, b.ledger, b.id_lines)
+
+    def refresh(_touched: list[str]) -> None:
+        job.wh.refresh_silver()
+        try:
+            job.wh.publish_gold()
+        except GateFailed:
+            pass  # the previous marts stay published
+
+    job.after_batch = refresh
+    job.run(*_stream_paths(data_dir), checkpoint=f"{root}/_checkpoint")
+    return job.wh.gold("event_summary")
