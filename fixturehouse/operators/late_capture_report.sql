@@ -7,4 +7,4 @@ WITH calls AS (
 SELECT c.endpoint, c.call_id, c.run_id,
        floor(epoch_us(c.called_at - l.started_at) / 1000000)::BIGINT AS lag_s
 FROM calls c JOIN run_ledger l USING (run_id)
-WHERE epoch_us(c.called_at - l.started_at) > 3600 * 1000000
+WHERE epoch_us(c.called_at - l.started_at) > 3600000000::BIGINT

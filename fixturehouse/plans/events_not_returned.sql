@@ -25,7 +25,7 @@ returned AS (
 failed AS (
     SELECT DISTINCT run_id, unnest(requested) AS event_id
     FROM final
-    WHERE NOT (status = 200 AND json_valid(body))
+    WHERE NOT coalesce(status = 200 AND json_valid(body), false)
 )
 SELECT DISTINCT l.run_id, l.event_id, f.event_id IS NOT NULL AS failed_batch
 FROM lines l

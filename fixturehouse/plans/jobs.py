@@ -112,7 +112,8 @@ class Warehouse:
             else:
                 merged = merge.upsert(current, incoming, keys, update, check_unique=False)
             staged = storage.write(merged, self.root, f"_staging/bronze/{table}")
-            storage.write_runs(self.spark.read.parquet(staged), self.root, f"bronze/{table}", run_ids)
+            restaged = self.spark.read.schema(merged.schema).parquet(staged)
+            storage.write_runs(restaged, self.root, f"bronze/{table}", run_ids)
         return self.bronze_counts(run_ids)
 
     def bronze_counts(self, run_ids: list[str] | None = None) -> DataFrame:

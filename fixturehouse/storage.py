@@ -112,8 +112,10 @@ def write_runs(df: DataFrame, root: str, table: str, run_ids: list[str]) -> None
     taken = [v for v, _ in _versions(spark, f"{data}/data")]
     version = max(taken) + 1 if taken else 1
     path = f"{data}/data/v{version:06d}"
-    df.withColumn("_version", F.lit(version)).write.mode("errorifexists").partitionBy("run_id").parquet(path)
-    landed = spark.read.parquet(path).select("run_id").distinct().withColumn("_version", F.lit(version))
+    tagged = df.withColumn("_version", F.lit(version))
+    tagged.write.mode("errorifexists").partitionBy("run_id").parquet(path)
+    landed = spark.read.schema(tagged.schema).parquet(path).select("run_id").distinct().withColumn(
+        "_version", F.lit(version))
     old = manifest(spark, root, table).where(~F.col("run_id").isin(run_ids))
     write(old.unionByName(landed).coalesce(1), data, "manifest")
 
