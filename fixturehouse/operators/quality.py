@@ -41,7 +41,7 @@ def null_key_report(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame
         counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows")) for c in cols]))
         parts.append(counts.select(F.lit(name).alias("table_name"), stack.alias("s")).select(
-            "table_name", "s.column_name", F.col("s.null_rows").cast("long")))
+            "table_name", "s.column_name", F.col("s.null_rows").cast("long").alias("null_rows")))
     return _union(parts)
 
 
