@@ -150,7 +150,7 @@ def flag(name: str, f: Fields, key: str) -> TypedField:
     value = (
         F.when(kind.isNull() | (kind == "null"), F.lit(False))
         .when(kind == "boolean", f.s(key) == "true")
-        .when(kind.isin("string", "number"), from_text)
+        .when(kind == "string", from_text)
     )
     bad = kind.isNotNull() & (kind != "null") & value.isNull()
     return TypedField(name, F.coalesce(value, F.lit(False)), F.coalesce(bad, F.lit(False)), F.lit(key), f.raw(key))

@@ -78,3 +78,13 @@ def _path(key: str) -> str:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def safe_ratio(a: Column, b: Column) -> Column:
+    """``a / b``, or 0 when ``b`` is 0 or NULL."""
+    return F.coalesce(F.try_divide(a, b), F.lit(0))
+
+
+def element(arr: Column, i: int) -> Column:
+    """0-based array element; NULL past the end."""
+    return F.get(arr, i)

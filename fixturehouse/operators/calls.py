@@ -30,12 +30,15 @@ REQUEST_KEY = ["entity_type", "run_id", "batch_id", "sub_no"]
 def final_attempts(calls: DataFrame) -> DataFrame:
     """One row per request with its final attempt and its parsed body.
 
-    Grouping by request collapses stored copies of a call as well, and the
-    partial aggregate keeps only one body per request and map task, so
-    bodies of superseded attempts are dropped before the shuffle. Ties in
-    attempt number fall to the later call.
+    Grouping by request collapses stored copies of a call as well. Calls
+    are hash-partitioned once on (run, batch): every later step of the
+    market path (dedup of nested markets, their ordinal, the detail pass
+    and the overlay join) groups or joins on keys that start with (run,
+    batch), so they all reuse this one shuffle. A batch holds at most 50
+    IDs and a few attempts, so no partition key is hot. Ties in attempt
+    number fall to the later call.
     """
-    final = calls.groupBy(*REQUEST_KEY).agg(
+    final = calls.repartition("run_id", "batch_id").groupBy(*REQUEST_KEY).agg(
         F.max_by(
             F.struct("call_id", "attempt", "called_at", "status", "fault", "requested", "body"),
             F.struct("attempt", "called_at", "call_id"),

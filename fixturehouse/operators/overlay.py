@@ -50,13 +50,13 @@ def overlay(base: DataFrame, detail: DataFrame) -> DataFrame:
     """Apply the detail pass to the nested markets of each batch.
 
     ``base`` is :func:`fixturehouse.operators.unnest.nested_markets` output.
-    Every base row survives (left join). Adds ``matched``, the three chosen
-    values as VARIANT (``v_*``) and the patched ``raw_payload``.
+    Every base row survives (left join). Adds ``matched`` and the three
+    chosen values as VARIANT (``v_*``).
     """
     j = base.join(detail, ["run_id", "batch_id", "market_id"], "left")
     matched = F.coalesce(F.col("matched"), F.lit(False))
     zero = F.parse_json(F.lit("0"))
-    b = parse(F.col("payload"))
+    b = F.col("payload_v")
     bv = {k: field(b, k) for k in OVERLAY_KEYS}
     dv = {k: parse(F.col(f"d_{k}")) for k in OVERLAY_KEYS}
     v24 = F.when(matched, F.when(truthy(dv["volume24hr"]), dv["volume24hr"]).otherwise(zero)).otherwise(
@@ -67,7 +67,7 @@ def overlay(base: DataFrame, detail: DataFrame) -> DataFrame:
         return F.when(matched, F.when(truthy(dv[k]), dv[k]).otherwise(F.coalesce(bv[k], zero))).otherwise(bv[k])
 
     out = j.select(
-        "run_id", "batch_id", "market_id", "event_id", "ordinal", "call_id", "called_at", "payload",
+        "run_id", "batch_id", "market_id", "event_id", "ordinal", "call_id", "called_at", "payload_v",
         matched.alias("matched"),
         v24.alias("v_volume24hr"),
         fallback("volumeNum").alias("v_volumeNum"),
@@ -89,9 +89,10 @@ def overlay_details(overlaid: DataFrame) -> DataFrame:
 def patched_payload(overlaid: DataFrame) -> DataFrame:
     """Base payload with ``_event_id`` added and the overlay keys set.
 
-    Unmatched rows only gain ``volume24hr`` when the base lacks it.
+    Unmatched rows only gain ``volume24hr`` when the base lacks it. The
+    patched payload stays a ``map<string, variant>`` (``payload_m``).
     """
-    m = F.try_variant_get(parse(F.col("payload")), "$", "map<string,variant>")
+    m = F.try_variant_get(F.col("payload_v"), "$", "map<string,variant>")
     matched = F.col("matched")
     event_v = F.col("event_id").cast("variant")
     replaced = F.when(matched, F.array(*[F.lit(k) for k in ("_event_id", *OVERLAY_KEYS)])).otherwise(
@@ -107,17 +108,23 @@ def patched_payload(overlaid: DataFrame) -> DataFrame:
             F.lit("liquidityNum"), F.col("v_liquidityNum"),
         ),
     ).otherwise(F.create_map(F.lit("_event_id"), event_v, F.lit("volume24hr"), F.col("v_volume24hr")))
-    id_json = F.to_json(field(parse(F.col("payload")), "id"))
-    return overlaid.withColumn("raw_payload", F.to_json(F.map_concat(kept, added))).withColumn(
-        "request_params", F.concat(F.lit('{"id":'), id_json, F.lit("}"))
-    )
+    return overlaid.withColumn("payload_m", F.map_concat(kept, added)).withColumn(
+        "id_v", field(F.col("payload_v"), "id"))
 
 
 def land_markets(patched: DataFrame) -> DataFrame:
-    """Bronze market rows: latest payload per run and market, first parent kept."""
+    """Bronze market rows: latest payload per run and market, first parent kept.
+
+    The payload is serialised once, after the latest copy is chosen.
+    """
     arrival = F.struct("called_at", "call_id", "ordinal")
     g = patched.groupBy("run_id", "market_id").agg(
-        F.max_by(F.struct("raw_payload", "request_params"), arrival).alias("last"),
+        F.max_by(F.struct("payload_m", "id_v"), arrival).alias("last"),
         F.min_by("event_id", arrival).alias("event_id"),
     )
-    return g.select("run_id", "market_id", "event_id", "last.raw_payload", "last.request_params")
+    return g.select(
+        "run_id", "market_id", "event_id",
+        F.to_json(F.col("last.payload_m")).alias("raw_payload"),
+        F.concat(F.lit('{"id":'), F.to_json(F.col("last.id_v")), F.lit("}")).alias("request_params"),
+        F.parse_json(F.to_json(F.col("last.payload_m"))).alias("payload_v"),
+    )

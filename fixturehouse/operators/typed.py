@@ -96,12 +96,14 @@ def type_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """Split landed rows into (typed good rows, quarantine rows).
 
-    ``raw`` has ``keys`` and ``raw_payload``. Good rows hold ``keys`` and the
+    ``raw`` has ``keys`` and ``raw_payload`` (or the already parsed
+    ``payload_v``). Good rows hold ``keys`` and the
     spec's columns; quarantine rows hold run_id, entity_type, entity_id (the
     last key), field and raw_value for every bad field.
     """
     reader = c.Fields(payload_keys)
-    parsed = reader.stage(raw.select(*keys, parse(F.col("raw_payload")).alias("_p")), "_p")
+    payload = F.col("payload_v") if "payload_v" in raw.columns else parse(F.col("raw_payload"))
+    parsed = reader.stage(raw.select(*keys, payload.alias("_p")), "_p")
     fields = spec(reader)
     names = [f.name for f in fields if f.name not in keys]
     problems = F.filter(

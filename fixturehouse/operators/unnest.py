@@ -41,18 +41,18 @@ def land_events(event_docs: DataFrame) -> DataFrame:
     """First-arriving copy of each event per run, as bronze rows.
 
     A partial aggregate (``min_by``) keeps one candidate per key and map
-    task, so a hot key never piles up in one reducer.
+    task, so a hot key never piles up in one reducer. The document stays a
+    VARIANT (``payload_v``) through the aggregate; ``raw_payload`` is its
+    JSON text, produced once per landed row.
     """
     first = event_docs.where(F.col("doc_id").isNotNull()).groupBy("run_id", F.col("doc_id").alias("event_id")).agg(
-        F.min_by(
-            F.struct(
-                json_text(F.col("doc")).alias("raw_payload"),
-                F.concat(F.lit('{"id":'), json_text(field(F.col("doc"), "id")), F.lit("}")).alias("request_params"),
-            ),
-            _arrival(),
-        ).alias("f")
+        F.min_by(F.col("doc"), _arrival()).alias("payload_v")
+    )
+    return first.select(
+        "run_id", "event_id", "payload_v",
+        json_text(F.col("payload_v")).alias("raw_payload"),
+        F.concat(F.lit('{"id":'), json_text(field(F.col("payload_v"), "id")), F.lit("}")).alias("request_params"),
     )
-    return first.select("run_id", "event_id", "f.raw_payload", "f.request_params")
 
 
 def series_copies(event_docs: DataFrame) -> DataFrame:
@@ -71,9 +71,9 @@ def series_copies(event_docs: DataFrame) -> DataFrame:
 def land_series(copies: DataFrame) -> DataFrame:
     """First copy of each series per run, as bronze rows."""
     first = copies.where(F.col("series_id").isNotNull()).groupBy("run_id", "series_id").agg(
-        F.min_by(json_text(F.col("series")), _arrival("series_pos")).alias("raw_payload")
+        F.min_by(F.col("series"), _arrival("series_pos")).alias("payload_v")
     )
-    return first
+    return first.select("run_id", "series_id", "payload_v", json_text(F.col("payload_v")).alias("raw_payload"))
 
 
 def distinct_series(copies: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def link_rows(raw_events: DataFrame) -> DataFrame:
     ``listed_twice`` (the event repeats some series). Each event row holds its
     whole array, so no shuffle is needed.
     """
-    p = F.try_parse_json(F.col("raw_payload"))
+    p = F.col("payload_v") if "payload_v" in raw_events.columns else F.try_parse_json(F.col("raw_payload"))
     ids = F.transform(F.coalesce(_array(p, "series"), F.array().cast("array<variant>")), lambda x: id_text(x))
     known = F.filter(ids, lambda x: x.isNotNull())
     rows = raw_events.select(
@@ -133,16 +133,19 @@ def nested_markets(event_docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("event_id"),
         F.posexplode(_array(F.col("doc"), "markets")).alias("mpos", "m"),
     ).withColumn("market_id", id_text(F.col("m")))
+    # Rows arrive hash-partitioned on (run, batch) from the final-attempt
+    # step, which serves both the per-market dedup and the ordinal window.
     ex = ex.where(F.col("market_id").isNotNull())
     order = F.struct("pos", "mpos")
     g = ex.groupBy("run_id", "batch_id", "market_id").agg(
-        F.max_by(F.struct("event_id", json_text(F.col("m")).alias("payload")), order).alias("last"),
+        F.max_by(F.struct("event_id", F.col("m").alias("payload_v")), order).alias("last"),
         F.min(order).alias("first"),
         F.first("call_id").alias("call_id"),
         F.first("called_at").alias("called_at"),
     )
     w = F.dense_rank().over(Window.partitionBy("run_id", "batch_id").orderBy("first"))
     return g.select(
-        "run_id", "batch_id", "market_id", "last.event_id", "last.payload",
+        "run_id", "batch_id", "market_id", "last.event_id", "last.payload_v",
+        json_text(F.col("last.payload_v")).alias("payload"),
         (w - 1).cast("int").alias("ordinal"), "call_id", "called_at",
     )

@@ -89,29 +89,42 @@ class Bronze:
 
     # bronze tables ----------------------------------------------------------
     @cached_property
-    def raw_events(self) -> DataFrame:
+    def raw_events_v(self) -> DataFrame:
+        """Bronze events with the parsed document kept as ``payload_v``."""
         r = unnest.land_events(self.event_docs)
         return r.select(
             "run_id", "event_id", F.lit(captures.EVENT_ENDPOINT).alias("source_endpoint"),
-            F.current_timestamp().alias("ingested_at"), "raw_payload", "request_params",
+            F.current_timestamp().alias("ingested_at"), "raw_payload", "request_params", "payload_v",
         )
 
     @cached_property
-    def raw_series(self) -> DataFrame:
+    def raw_events(self) -> DataFrame:
+        return self.raw_events_v.drop("payload_v")
+
+    @cached_property
+    def raw_series_v(self) -> DataFrame:
         r = unnest.land_series(self.series_copies)
         return r.select(
             "run_id", "series_id", F.lit(captures.EVENT_ENDPOINT).alias("source_endpoint"),
-            F.current_timestamp().alias("ingested_at"), "raw_payload",
+            F.current_timestamp().alias("ingested_at"), "raw_payload", "payload_v",
         )
 
     @cached_property
-    def raw_markets(self) -> DataFrame:
+    def raw_series(self) -> DataFrame:
+        return self.raw_series_v.drop("payload_v")
+
+    @cached_property
+    def raw_markets_v(self) -> DataFrame:
         r = overlay_op.land_markets(overlay_op.patched_payload(self.overlaid))
         return r.select(
             "run_id", "market_id", "event_id", F.lit(captures.MARKET_ENDPOINT).alias("source_endpoint"),
-            F.current_timestamp().alias("ingested_at"), "raw_payload", "request_params",
+            F.current_timestamp().alias("ingested_at"), "raw_payload", "request_params", "payload_v",
         )
 
+    @cached_property
+    def raw_markets(self) -> DataFrame:
+        return self.raw_markets_v.drop("payload_v")
+
     @cached_property
     def returned_event_ids(self) -> DataFrame:
         return self.event_docs.where(F.col("doc_id").isNotNull()).select(

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +97,9 @@ class Warehouse:
         pick = F.col("run_id").isin(run_ids)
         derived = Bronze(ledger.where(pick), id_lines.where(pick), calls.where(pick))
         self.open_runs(ledger.where(pick).select("run_id", "started_at"))
+        # Every bronze table reads the parsed final attempts; keep them for
+        # the duration of this landing (lost blocks are recomputed).
+        held = derived.outcomes.persist(StorageLevel.MEMORY_AND_DISK)
         keyed = {
             "raw_events": (["run_id", "event_id"], None),
             "raw_series": (["run_id", "series_id"], None),
@@ -111,9 +115,12 @@ class Warehouse:
                 merged = current.unionByName(merge.insert_absent(current, incoming, keys))
             else:
                 merged = merge.upsert(current, incoming, keys, update, check_unique=False)
+            # Derive once into a plain staging table, then lay it out by run:
+            # sorting for the partitioned write stays out of the heavy stage.
             staged = storage.write(merged, self.root, f"_staging/bronze/{table}")
             restaged = self.spark.read.schema(merged.schema).parquet(staged)
             storage.write_runs(restaged, self.root, f"bronze/{table}", run_ids)
+        held.unpersist()
         return self.bronze_counts(run_ids)
 
     def bronze_counts(self, run_ids: list[str] | None = None) -> DataFrame:
@@ -121,6 +128,10 @@ class Warehouse:
         counts = Bronze.counts_per_run(b, b.ledger)
         return counts if run_ids is None else counts.where(F.col("run_id").isin(run_ids))
 
+    def read_run(self, table: str, run_id: str) -> DataFrame:
+        """One run of a bronze table, so silver can be re-derived without refetching."""
+        return self.bronze(table).where(F.col("run_id") == run_id)
+
     def retire(self, before: str) -> DataFrame:
         """Hide bronze runs started before ``before``; returns rows removed and left."""
         led = self.ledger()
@@ -143,11 +154,86 @@ class Warehouse:
     def refresh_silver(self) -> DataFrame:
         """Recompute the four silver tables from bronze, in run order."""
         s = Silver(StoredBronze(self))
+        held = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in
+                (s.typed_series, s.typed_events, s.typed_markets, s.link_rows)]
         for table, df in (("series", s.series_state), ("events", s.events_state),
                           ("event_series", s.links_state), ("markets", s.markets_state),
                           ("quarantine", s.quarantine)):
             storage.write(df, self.root, f"silver/{table}")
-        return s.refresh_stats()
+        # One row per run and table: small enough to hand back as rows.
+        stats = s.refresh_stats()
+        stats = self.spark.createDataFrame(stats.collect(), stats.schema)
+        for df in held:
+            df.unpersist()
+        return stats
+
+    def apply_new_runs(self, run_ids: list[str]) -> DataFrame:
+        """Merge only ``run_ids`` into the current silver tables.
+
+        This is the incremental path for a run that is newer than every run
+        already applied: each table is upserted with the run's typed rows
+        (:func:`merge.upsert`), touching the new keys and updating the
+        mutable columns of existing ones. A run that is not newer falls back
+        to :meth:`refresh_silver`, which refolds bronze in run order.
+        """
+        applied = self.silver("applied_runs")
+        last = applied.agg(F.max("run_id")).first()[0] if applied is not None else None
+        if last is None or min(run_ids) <= last:
+            stats = self.refresh_silver()
+            self._record_runs()
+            return stats
+        from fixturehouse.plans import silver as silver_plan
+
+        pick = F.col("run_id").isin(run_ids)
+        s = Silver(StoredBronze(self))
+        now = F.current_timestamp().alias("ingested_at")
+        for table, rows, keys, cols, updates in (
+            ("series", s.typed_series, ["series_id"], silver_plan.SERIES_COLUMNS, silver_plan.SERIES_UPDATES),
+            ("events", s.typed_events, ["event_id"], silver_plan.EVENT_COLUMNS, silver_plan.EVENT_UPDATES),
+            ("event_series", s.event_series_links, ["event_id", "series_id"], silver_plan.LINK_COLUMNS,
+             silver_plan.LINK_UPDATES),
+            ("markets", s.mergeable_markets, ["condition_id"], silver_plan.MARKET_COLUMNS,
+             silver_plan.MARKET_UPDATES),
+        ):
+            # Several new runs are folded first, so each key enters once.
+            batch = merge.fold_history(rows.where(pick).select("run_id", *cols), keys, "run_id", updates)
+            if table != "event_series":
+                batch = batch.select(*cols, now)
+                upd = [*updates, "ingested_at"]
+            else:
+                batch, upd = batch.select(*cols), updates
+            current = self.silver(table)
+            storage.write(merge.upsert(current, batch.select(*current.columns), keys, upd), self.root,
+                          f"silver/{table}")
+        storage.write(s.quarantine, self.root, "silver/quarantine")
+        self._record_runs()
+        stats = s.refresh_stats().where(pick)
+        return self.spark.createDataFrame(stats.collect(), stats.schema)
+
+    def _record_runs(self) -> None:
+        runs = self.bronze("raw_events").select("run_id").unionByName(
+            self.bronze("raw_markets").select("run_id")).distinct()
+        storage.write(runs.coalesce(1), self.root, "silver/applied_runs")
+
+    def cascade_delete(self, before: str) -> DataFrame:
+        """Remove events that ended before ``before`` with their markets and
+        links, writing new silver versions; series are kept."""
+        events = self.silver("events")
+        retired = events.where(F.col("end_date") < F.lit(before).cast("timestamp")).select("event_id")
+        counts = []
+        for table in ("events", "markets", "event_series"):
+            df = self.silver(table)
+            kept = df.join(retired, "event_id", "left_anti")
+            counts.append((table, df, kept))
+        out = []
+        for table, df, kept in counts:
+            before_n, kept_n = df.count(), kept.count()
+            out.append((table, before_n - kept_n, kept_n))
+        for table, _, kept in counts:
+            storage.write(kept, self.root, f"silver/{table}")
+        series = self.silver("series")
+        out.append(("series", 0, series.count()))
+        return self.spark.createDataFrame(out, "table_name string, rows_removed bigint, rows_left bigint")
 
     # gold -----------------------------------------------------------------------
     def gate(self) -> DataFrame:

@@ -46,25 +46,30 @@ class Silver:
         self.bronze = bronze
         self.runs = (runs if runs is not None else bronze.ledger).select("run_id")
 
+    def _raw(self, table: str) -> DataFrame:
+        """A bronze table, with its parsed payload when bronze still has it."""
+        parsed = getattr(self.bronze, f"{table}_v", None)
+        return parsed if parsed is not None else getattr(self.bronze, table)
+
     def _in_runs(self, df: DataFrame) -> DataFrame:
         return df.join(self.runs, "run_id", "left_semi")
 
     # typing -----------------------------------------------------------------
     @cached_property
     def _series(self):
-        return typed.typed_series(self.bronze.raw_series)
+        return typed.typed_series(self._raw("raw_series"))
 
     @cached_property
     def _events(self):
-        return typed.typed_events(self.bronze.raw_events)
+        return typed.typed_events(self._raw("raw_events"))
 
     @cached_property
     def _markets(self):
-        return typed.typed_markets(self.bronze.raw_markets)
+        return typed.typed_markets(self._raw("raw_markets"))
 
     @cached_property
     def link_rows(self) -> DataFrame:
-        return unnest.link_rows(self.bronze.raw_events)
+        return unnest.link_rows(self._raw("raw_events"))
 
     @cached_property
     def _links(self):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -95,6 +96,13 @@ def write(df: DataFrame, root: str, table: str, partition_by: list[str] | None =
 # retired runs. No file is rewritten or removed, and work is proportional to
 # the runs landed, not to the table.
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def manifest(spark: SparkSession, root: str, table: str) -> DataFrame:
     """(run_id, _version) of every live run of a run-partitioned table."""
     return read(spark, f"{root}/{table}", "manifest", MANIFEST_SCHEMA)
@@ -114,10 +122,10 @@ def write_runs(df: DataFrame, root: str, table: str, run_ids: list[str]) -> None
     path = f"{data}/data/v{version:06d}"
     tagged = df.withColumn("_version", F.lit(version))
     tagged.write.mode("errorifexists").partitionBy("run_id").parquet(path)
-    landed = spark.read.schema(tagged.schema).parquet(path).select("run_id").distinct().withColumn(
-        "_version", F.lit(version))
+    landed = [unquote(name.split("=", 1)[1]) for name in _children(spark, path) if name.startswith("run_id=")]
+    new = spark.createDataFrame([(r, version) for r in landed], MANIFEST_SCHEMA)
     old = manifest(spark, root, table).where(~F.col("run_id").isin(run_ids))
-    write(old.unionByName(landed).coalesce(1), data, "manifest")
+    write(old.unionByName(new).coalesce(1), data, "manifest")
 
 
 def retire_runs(spark: SparkSession, root: str, table: str, run_ids: list[str]) -> None:

@@ -224,7 +224,7 @@ def resumed_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     from fixturehouse.operators import overlay as overlay_op
 
     mk = overlay_op.patched_payload(b.overlaid).select(
-        "run_id", "market_id", F.col("raw_payload").alias("payload"),
+        "run_id", "market_id", F.to_json("payload_m").alias("payload"),
         F.struct("called_at", "call_id", "ordinal").alias("arrival"))
     mk_first = mk.groupBy("run_id", "market_id").agg(
         F.min_by("payload", "arrival").alias("first_payload"), F.count(F.lit(1)).alias("copies"))

@@ -49,9 +49,10 @@ def test_bad_values_are_quarantined_with_their_field(spark):
         {"id": 10, "createdAt": "2026"},
         {"id": 11, "volumeNum": True},
         {"id": 12, "volumeNum": 1e15},
+        {"id": 13, "closed": 1},
     ])
     assert good == {}
-    assert bad == [("10", "createdAt"), ("11", "volumeNum"), ("12", "volumeNum"), ("5", "active"),
+    assert bad == [("10", "createdAt"), ("11", "volumeNum"), ("12", "volumeNum"), ("13", "closed"), ("5", "active"),
                    ("6", "volume24hr"), ("7", "outcomes"), ("8", "bestBid"), ("9", "createdAt")]
 
 
