@@ -39,6 +39,24 @@ BRONZE_SCHEMAS = {
 LEDGER_SCHEMA = ("run_id string, started_at timestamp, completed_at timestamp, status string, "
                  "events_fetched int, markets_fetched int, series_fetched int, events_failed int, markets_failed int")
 
+SILVER_SCHEMAS = {
+    "series": "series_id string, slug string, title string, series_type string, recurrence string, "
+              "active boolean, closed boolean, volume24hr decimal(20,6), volume decimal(20,6), "
+              "liquidity decimal(20,6), created_at timestamp, updated_at timestamp, ingested_at timestamp",
+    "events": "event_id string, ticker string, slug string, title string, description string, "
+              "game_start_time timestamp, end_date timestamp, created_at timestamp, updated_at timestamp, "
+              "active boolean, closed boolean, neg_risk boolean, volume decimal(20,6), series_slug string, "
+              "ingested_at timestamp",
+    "event_series": "event_id string, series_id string, is_primary boolean",
+    "markets": "condition_id string, market_id string, event_id string, question string, slug string, "
+               "end_date timestamp, game_start_time timestamp, volume decimal(20,6), volume24hr decimal(20,6), "
+               "liquidity decimal(20,6), active boolean, closed boolean, accepting_orders boolean, "
+               "neg_risk boolean, outcomes array<string>, outcome_prices array<string>, "
+               "clob_token_ids array<string>, last_trade_price decimal(10,6), best_bid decimal(10,6), "
+               "best_ask decimal(10,6), created_at timestamp, updated_at timestamp, ingested_at timestamp",
+    "quarantine": "run_id string, entity_type string, entity_id string, field string, raw_value string",
+}
+
 # Gate checks that do not block publishing: orphan markets are simply not joined.
 NON_BLOCKING = {"orphan_markets"}
 
@@ -64,6 +82,17 @@ class Warehouse:
     def _schema(self, ddl: str):
         return self.spark.createDataFrame([], ddl).schema
 
+    def ensure_tables(self) -> None:
+        """Create the ledger and silver tables that do not exist yet, empty.
+
+        Existing tables are left alone; nothing is ever dropped. Bronze
+        tables need no setup: a missing one reads as empty.
+        """
+        wanted = {"ledger": LEDGER_SCHEMA, **{f"silver/{t}": ddl for t, ddl in SILVER_SCHEMAS.items()}}
+        for table, ddl in wanted.items():
+            if storage.latest_path(self.spark, self.root, table) is None:
+                storage.write(self.spark.createDataFrame([], ddl).coalesce(1), self.root, table)
+
     # ledger ---------------------------------------------------------------------
     def ledger(self) -> DataFrame:
         return storage.read(self.spark, self.root, "ledger", self._schema(LEDGER_SCHEMA))
@@ -148,8 +177,9 @@ class Warehouse:
         return quality._union(parts)
 
     # silver -----------------------------------------------------------------------
-    def silver(self, table: str) -> DataFrame | None:
-        return storage.read(self.spark, self.root, f"silver/{table}")
+    def silver(self, table: str) -> DataFrame:
+        schema = self._schema(SILVER_SCHEMAS[table]) if table in SILVER_SCHEMAS else None
+        return storage.read(self.spark, self.root, f"silver/{table}", schema)
 
     def refresh_silver(self) -> DataFrame:
         """Recompute the four silver tables from bronze, in run order."""
