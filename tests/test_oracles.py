@@ -25,18 +25,25 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(sf01):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf01, t)}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, test_data_dir):
+    path = os.path.join(test_data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.mark.parametrize("name", sorted(oracles.SQL_FILES))
-def test_query_matches_sql(spark, sf01, duck, name):
-    got = getattr(warehouse, name)(spark, sf01)
+def test_query_matches_sql(spark, folder, name):
+    got = getattr(warehouse, name)(spark, folder)
     cols = got.columns
-    expected = duck.execute(f"SELECT {', '.join(cols)} FROM ({oracles.sql(name)})").fetchall()
+    expected = _duck(folder).execute(f"SELECT {', '.join(cols)} FROM ({oracles.sql(name)})").fetchall()
     assert _rows(got.collect()) == _rows(expected)
