@@ -83,18 +83,24 @@ def upsert(
     return j.select(*out)
 
 
-def fold_history(rows: DataFrame, keys: list[str], order: str, update: list[str]) -> DataFrame:
+def fold_history(rows: DataFrame, keys: list[str], order: str, update: list[str],
+                 first: str | None = None) -> DataFrame:
     """End state of upserting ``rows`` batch by batch in ``order``.
 
     ``rows`` must hold each key at most once per ``order`` value. Columns in
     ``update`` come from the key's last batch, all others from its first.
+    With ``first``, a column of that name holds the batch that inserted the
+    key (so per-batch insert counts need no second pass).
     """
     frozen = [c for c in rows.columns if c not in keys and c not in update and c != order]
+    extra = [F.min(order).alias(first)] if first else []
     g = rows.groupBy(*keys).agg(
         F.min_by(F.struct(*frozen), F.col(order)).alias("_f") if frozen else F.lit(None).alias("_f"),
         F.max_by(F.struct(*update), F.col(order)).alias("_u"),
+        *extra,
     )
-    return g.select(*keys, *[F.col(f"_f.{c}") for c in frozen], *[F.col(f"_u.{c}") for c in update])
+    return g.select(*keys, *[F.col(f"_f.{c}") for c in frozen], *[F.col(f"_u.{c}") for c in update],
+                    *([F.col(first)] if first else []))
 
 
 def history_roles(rows: DataFrame, keys: list[str], order: str) -> DataFrame:

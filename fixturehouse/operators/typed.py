@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +93,8 @@ def market_fields(f: c.Fields) -> list[c.TypedField]:
 
 
 def type_rows(
-    raw: DataFrame, keys: list[str], payload_keys: list[str], spec: Spec, entity_type: str
+    raw: DataFrame, keys: list[str], payload_keys: list[str], spec: Spec, entity_type: str,
+    hold: list | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split landed rows into (typed good rows, quarantine rows).
 
@@ -115,6 +117,10 @@ def type_rows(
     # them, copying every field expression into the condition.
     row = F.struct(*[f.value.alias(f.name) for f in fields if f.name not in keys], problems.alias("_bad"))
     typed = parsed.select(*keys, F.inline(F.array(row)))
+    if hold is not None:
+        # Good and bad rows come from one typing pass; the caller releases it.
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+        hold.append(typed)
     good = typed.where(F.size("_bad") == 0).select(*keys, *names)
     bad = typed.where(F.size("_bad") > 0).select(
         "run_id",
@@ -125,16 +131,17 @@ def type_rows(
     return good, bad
 
 
-def typed_series(raw_series: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return type_rows(raw_series, ["run_id", "series_id"], SERIES_KEYS, series_fields, "series")
+def typed_series(raw_series: DataFrame, hold: list | None = None) -> tuple[DataFrame, DataFrame]:
+    return type_rows(raw_series, ["run_id", "series_id"], SERIES_KEYS, series_fields, "series", hold)
 
 
-def typed_events(raw_events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return type_rows(raw_events, ["run_id", "event_id"], EVENT_KEYS, event_fields, "event")
+def typed_events(raw_events: DataFrame, hold: list | None = None) -> tuple[DataFrame, DataFrame]:
+    return type_rows(raw_events, ["run_id", "event_id"], EVENT_KEYS, event_fields, "event", hold)
 
 
-def typed_markets(raw_markets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    good, bad = type_rows(raw_markets.drop("event_id"), ["run_id", "market_id"], MARKET_KEYS, market_fields, "market")
+def typed_markets(raw_markets: DataFrame, hold: list | None = None) -> tuple[DataFrame, DataFrame]:
+    good, bad = type_rows(raw_markets.drop("event_id"), ["run_id", "market_id"], MARKET_KEYS, market_fields,
+                          "market", hold)
     cols = ["run_id", "condition_id", "market_id"] + [
         n for n in good.columns if n not in ("run_id", "condition_id", "market_id")
     ]

@@ -183,9 +183,9 @@ class Warehouse:
 
     def refresh_silver(self) -> DataFrame:
         """Recompute the four silver tables from bronze, in run order."""
-        s = Silver(StoredBronze(self))
-        held = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in
-                (s.typed_series, s.typed_events, s.typed_markets, s.link_rows)]
+        held: list = []
+        s = Silver(StoredBronze(self), hold=held)
+        held.append(s.link_rows.persist(StorageLevel.MEMORY_AND_DISK))
         for table, df in (("series", s.series_state), ("events", s.events_state),
                           ("event_series", s.links_state), ("markets", s.markets_state),
                           ("quarantine", s.quarantine)):

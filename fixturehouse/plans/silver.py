@@ -42,9 +42,10 @@ MARKET_COLUMNS = ["condition_id", "market_id", "event_id", "question", "slug", "
 class Silver:
     """Silver frames derived from bronze, for the runs of the ledger."""
 
-    def __init__(self, bronze: Bronze, runs: DataFrame | None = None):
+    def __init__(self, bronze: Bronze, runs: DataFrame | None = None, hold: list | None = None):
         self.bronze = bronze
         self.runs = (runs if runs is not None else bronze.ledger).select("run_id")
+        self.hold = hold
 
     def _raw(self, table: str) -> DataFrame:
         """A bronze table, with its parsed payload when bronze still has it."""
@@ -57,15 +58,15 @@ class Silver:
     # typing -----------------------------------------------------------------
     @cached_property
     def _series(self):
-        return typed.typed_series(self._raw("raw_series"))
+        return typed.typed_series(self._raw("raw_series"), self.hold)
 
     @cached_property
     def _events(self):
-        return typed.typed_events(self._raw("raw_events"))
+        return typed.typed_events(self._raw("raw_events"), self.hold)
 
     @cached_property
     def _markets(self):
-        return typed.typed_markets(self._raw("raw_markets"))
+        return typed.typed_markets(self._raw("raw_markets"), self.hold)
 
     @cached_property
     def link_rows(self) -> DataFrame:
@@ -117,55 +118,76 @@ class Silver:
 
     # state ------------------------------------------------------------------
     def _fold(self, rows: DataFrame, keys: list[str], columns: list[str], updates: list[str]) -> DataFrame:
-        folded = merge.fold_history(self._in_runs(rows).select("run_id", *columns), keys, "run_id", updates)
-        return folded.select(*columns, F.current_timestamp().alias("ingested_at"))
+        return merge.fold_history(self._in_runs(rows).select("run_id", *columns), keys, "run_id", updates,
+                                  first="_first_run")
 
     @cached_property
-    def series_state(self) -> DataFrame:
+    def _series_fold(self) -> DataFrame:
         return self._fold(self.typed_series, ["series_id"], SERIES_COLUMNS, SERIES_UPDATES)
 
     @cached_property
-    def events_state(self) -> DataFrame:
+    def _events_fold(self) -> DataFrame:
         return self._fold(self.typed_events, ["event_id"], EVENT_COLUMNS, EVENT_UPDATES)
 
+    @cached_property
+    def _links_fold(self) -> DataFrame:
+        return self._fold(self.event_series_links, ["event_id", "series_id"], LINK_COLUMNS, LINK_UPDATES)
+
+    @cached_property
+    def _markets_fold(self) -> DataFrame:
+        return self._fold(self.mergeable_markets, ["condition_id"], MARKET_COLUMNS, MARKET_UPDATES)
+
+    @cached_property
+    def series_state(self) -> DataFrame:
+        return self._series_fold.select(*SERIES_COLUMNS, F.current_timestamp().alias("ingested_at"))
+
+    @cached_property
+    def events_state(self) -> DataFrame:
+        return self._events_fold.select(*EVENT_COLUMNS, F.current_timestamp().alias("ingested_at"))
+
     @cached_property
     def links_state(self) -> DataFrame:
-        rows = self._in_runs(self.event_series_links)
-        return merge.fold_history(rows, ["event_id", "series_id"], "run_id", LINK_UPDATES).select(*LINK_COLUMNS)
+        return self._links_fold.select(*LINK_COLUMNS)
 
     @cached_property
     def markets_state(self) -> DataFrame:
-        return self._fold(self.mergeable_markets, ["condition_id"], MARKET_COLUMNS, MARKET_UPDATES)
+        return self._markets_fold.select(*MARKET_COLUMNS, F.current_timestamp().alias("ingested_at"))
 
     # run statistics -----------------------------------------------------------
     def refresh_stats(self) -> DataFrame:
-        """Per run and table: rows in, quarantined, inserted and updated."""
-
-        def stats(name: str, candidates: DataFrame, good: DataFrame, keys: list[str]) -> DataFrame:
-            cin = self._in_runs(candidates).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_in"))
-            roles = merge.history_roles(self._in_runs(good).select("run_id", *keys), keys, "run_id")
-            r = roles.groupBy("run_id").agg(
-                F.count_if("inserted").alias("rows_inserted"), F.count_if(~F.col("inserted")).alias("rows_updated")
-            )
-            j = cin.join(r, "run_id", "left").select(
-                "run_id", F.lit(name).alias("table_name"), "rows_in",
-                F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
-                F.coalesce("rows_updated", F.lit(0)).alias("rows_updated"),
-            )
-            return j.select(
-                "run_id", "table_name", "rows_in",
-                (F.col("rows_in") - F.col("rows_inserted") - F.col("rows_updated")).alias("rows_quarantined"),
-                "rows_inserted", "rows_updated",
-            )
+        """Per run and table: rows in, quarantined, inserted and updated.
+
+        Inserted keys per run come from the fold's first-run column; every
+        other good row of a run updates an existing key.
+        """
+
+        def tally(name: str, candidates: DataFrame, good: DataFrame, folded: DataFrame) -> list[DataFrame]:
+            return [
+                self._in_runs(candidates).select("run_id", F.lit(name).alias("table_name"), F.lit(0).alias("k")),
+                self._in_runs(good).select("run_id", F.lit(name).alias("table_name"), F.lit(1).alias("k")),
+                folded.select(F.col("_first_run").alias("run_id"), F.lit(name).alias("table_name"),
+                              F.lit(2).alias("k")),
+            ]
 
         b = self.bronze
         parts = [
-            stats("series", b.raw_series, self.typed_series, ["series_id"]),
-            stats("events", b.raw_events, self.typed_events, ["event_id"]),
-            stats("event_series", self.link_rows, self.event_series_links, ["event_id", "series_id"]),
-            stats("markets", b.raw_markets, self.mergeable_markets, ["condition_id"]),
+            *tally("series", b.raw_series, self.typed_series, self._series_fold),
+            *tally("events", b.raw_events, self.typed_events, self._events_fold),
+            *tally("event_series", self.link_rows, self.event_series_links, self._links_fold),
+            *tally("markets", b.raw_markets, self.mergeable_markets, self._markets_fold),
         ]
-        out = parts[0]
+        rows = parts[0]
         for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select(*[F.col(c).cast("long") if c.startswith("rows") else F.col(c) for c in out.columns])
+            rows = rows.unionByName(p)
+        # One aggregate over narrow tally rows (partial counts per map task).
+        g = rows.groupBy("run_id", "table_name").agg(
+            F.count_if(F.col("k") == 0).alias("rows_in"),
+            F.count_if(F.col("k") == 1).alias("rows_good"),
+            F.count_if(F.col("k") == 2).alias("rows_inserted"),
+        )
+        return g.where(F.col("rows_in") > 0).select(
+            "run_id", "table_name", F.col("rows_in").cast("long"),
+            (F.col("rows_in") - F.col("rows_good")).cast("long").alias("rows_quarantined"),
+            F.col("rows_inserted").cast("long"),
+            (F.col("rows_good") - F.col("rows_inserted")).cast("long").alias("rows_updated"),
+        )
