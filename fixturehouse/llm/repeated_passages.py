@@ -17,16 +17,33 @@ from pyspark.sql import functions as F
 
 from fixturehouse.llm.batches import map_texts, slices, stored
 from fixturehouse.llm.recompression import Spans, anchors
-from fixturehouse.llm.word_hashes import word_hashes
+from fixturehouse.llm.word_hashes import mix, word_hashes
 
 #: Span lists of up to this many texts are broadcast, if they hold at most four
 #: times as many spans (8 bytes each); more are shuffled.
 BROADCAST_ROWS = 500_000
 
 
+def once_each(numbers: np.ndarray, key: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(number, row of its key, span, known): every number once, and besides, under
+    a number of their own, the spans of all that occur several times here. Those are
+    known to be repeated, so a hot passage leaves a task as one row."""
+    _, first, inverse, count = np.unique(numbers, return_index=True, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(count[inverse] > 1)
+    begin, end = span[again] >> 32, span[again] & 0xFFFFFFFF
+    new = np.ones(len(again), bool)  # spans that follow one another become one
+    new[1:] = (key[again[1:]] != key[again[:-1]]) | (begin[1:] != end[:-1] + 1)
+    at = np.flatnonzero(new)
+    joined = begin[at] << 32 | end[np.append(at[1:], len(again))[:len(at)] - 1]
+    own = mix((key[again[at]].astype(np.uint64) << np.uint64(32)) + joined.astype(np.uint64) + numbers[again[at]])
+    return (np.concatenate([first, again[at]]), np.concatenate([numbers[first], own]), np.concatenate([span[first], joined]),
+            np.arange(len(first) + len(at)) >= len(first))
+
+
 def stretches(keys, texts: list[str | None], window: int):
-    """(name, whole, key, span) of each stretch: the anchor, a number for all words
-    of the stretch, and the first and last window as one number."""
+    """(name, whole, key, span, known) of each stretch: the anchor, a number for all
+    words of the stretch, the first and last window as one number, and whether it is
+    known to be repeated."""
     words, sizes = word_hashes([(t or "").encode() for t in texts])
     text = np.repeat(np.arange(len(sizes)), sizes)
     spans = Spans(words)
@@ -38,13 +55,14 @@ def stretches(keys, texts: list[str | None], window: int):
     begin, end = start[first], start[last]
     owner = text[begin]
     before = (np.cumsum(sizes) - sizes)[owner]
-    return [name[first].view(np.int64), spans(begin, end + window).view(np.int64), keys.take(pa.array(owner)),
-            (begin - before) << 32 | (end - before)]
+    row, whole, span, known = once_each(spans(begin, end + window), owner, (begin - before) << 32 | (end - before))
+    name = np.where(known, whole, name[first][row])
+    return [name.view(np.int64), whole.view(np.int64), keys.take(pa.array(owner[row])), span, known]
 
 
 def compared_windows(texts: DataFrame, window: int) -> DataFrame:
-    """(hash, key, span) of every single window in the ``spans`` of the texts. Copies
-    of a text that one task meets count once."""
+    """(hash, key, span, known) of every single window in the ``spans`` of the texts.
+    Copies of a text that one task meets count once."""
     def run(batches):
         seen = set()
         for part in slices(batches):
@@ -58,11 +76,12 @@ def compared_windows(texts: DataFrame, window: int) -> DataFrame:
             owner, nth = np.repeat(owner, count), np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             start = np.repeat(first, count) + nth
             at = start + (np.cumsum(sizes) - sizes)[owner]
+            row, number, span, known = once_each(Spans(words)(at, at + window), owner, start << 32 | start)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(Spans(words)(at, at + window).view(np.int64)), part.column(0).take(pa.array(owner)), pa.array(start << 32 | start)],
-                names=["hash", "key", "span"])
+                [pa.array(number.view(np.int64)), part.column(0).take(pa.array(owner[row])), pa.array(span), pa.array(known)],
+                names=["hash", "key", "span", "known"])
 
-    return texts.select("key", "text", "spans").mapInArrow(run, "hash long, key long, span long")
+    return texts.select("key", "text", "spans").mapInArrow(run, "hash long, key long, span long, known boolean")
 
 
 def merged(spans: np.ndarray, window: int) -> np.ndarray:
@@ -99,18 +118,18 @@ def without_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text
     stay whole; a null text has no words. Repeated rows repeat each other's text."""
     docs = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")).withColumn("key", F.xxhash64("text"))
     anchor, by_words = Window.partitionBy("name"), Window.partitionBy("name").orderBy("whole")
-    rows = (map_texts(docs, ["key", "text"], lambda k, t: stretches(k, t, window), "name long, whole long, key long, span long")
+    rows = (map_texts(docs, ["key", "text"], lambda k, t: stretches(k, t, window), "name long, whole long, key long, span long, known boolean")
             .withColumn("again", F.lag("whole").over(by_words) == F.col("whole"))
             .withColumn("follows", F.lead("whole").over(by_words) == F.col("whole"))
             .withColumn("differ", F.min("whole").over(anchor) < F.max("whole").over(anchor)))
     again, follows = F.coalesce("again", F.lit(False)), F.coalesce("follows", F.lit(False))
     # of equal stretches, one stands for all when single windows are compared
-    marks = stored(rows.select("key", "span", (again | follows).alias("repeated"), (F.col("differ") & ~again).alias("compare"))
+    marks = stored(rows.select("key", "span", (F.col("known") | again | follows).alias("repeated"), (F.col("differ") & ~again).alias("compare"))
                    .filter("repeated OR compare"))
     open_ = stored(marks.filter("compare").groupBy("key").agg(F.collect_set("span").alias("spans")))
     same = Window.partitionBy("hash")
     windows = (compared_windows(_with_spans(docs, open_, "inner"), window)
-               .withColumn("n", F.count("*").over(same)).filter("n > 1").select("key", "span"))
+               .withColumn("n", F.count("*").over(same)).filter("known OR n > 1").select("key", "span"))
     covered = covered_words(marks.filter("repeated").select("key", "span").union(windows), window)
 
     def remove(batches):
