@@ -105,18 +105,25 @@ def pivot_pairs(grams: DataFrame, turn: int, percent: int) -> DataFrame:
             .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
 
 
-def remaining_pairs(grams: DataFrame, percent: int) -> DataFrame:
+def bins_apart(x: str, y: str) -> Column:
+    """The least number of n-grams that one of two sets has and the other lacks."""
+    return F.expr(f"aggregate(zip_with({x}, {y}, (p, q) -> abs(p - q)), 0, (s, d) -> s + d)")
+
+
+def remaining_pairs(grams: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """(a, b): all pairs of nodes of different components that share a prefix n-gram
-    and pass the length and the positional filter."""
+    and pass the length, positional and suffix filters."""
     group = Window.partitionBy("gram")
-    open_ = grams.withColumn("several", F.min("component").over(group) < F.max("component").over(group)).filter("several")
+    open_ = (grams.withColumn("several", F.min("component").over(group) < F.max("component").over(group)).filter("several")
+             .join(nodes.select("node", "bins"), "node"))
     x, y = open_.alias("x"), open_.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
     rest = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     return (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") < F.col("y.node"))
                    & (F.col("x.component") != F.col("y.component"))
                    & (percent * F.greatest("x.size", "y.size") <= 100 * F.least("x.size", "y.size"))
-                   & (sizes - 2 * rest <= most_apart(sizes, percent)))
+                   & (sizes - 2 * rest <= most_apart(sizes, percent))
+                   & (bins_apart("x.bins", "y.bins") <= most_apart(sizes, percent)))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
 
 
@@ -125,8 +132,7 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percen
     whose counts by hash range differ too much can't be similar."""
     one = nodes.select(F.col("node").alias("a"), F.col("key").alias("key_a"), F.col("size").alias("size_a"), F.col("bins").alias("bins_a"))
     two = nodes.select(F.col("node").alias("b"), F.col("key").alias("key_b"), F.col("size").alias("size_b"), F.col("bins").alias("bins_b"))
-    apart = F.expr("aggregate(zip_with(bins_a, bins_b, (p, q) -> abs(p - q)), 0, (s, d) -> s + d)")
-    near = stored(pairs.join(one, "a").join(two, "b").filter(apart <= most_apart(F.col("size_a") + F.col("size_b"), percent))
+    near = stored(pairs.join(one, "a").join(two, "b").filter(bins_apart("bins_a", "bins_b") <= most_apart(F.col("size_a") + F.col("size_b"), percent))
                   .select("a", "b", "key_a", "key_b"))
     ends = near.select(F.col("a").alias("node"), F.col("key_a").alias("key")).union(near.select("b", "key_b")).distinct()
     texts = stored(chosen_rows(docs, "key", ends, BROADCAST_ROWS).select("node", "text"))
@@ -164,7 +170,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "d
     links = None
     for turn in range(PIVOTS + 1):
         named = grams.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = pivot_pairs(named, turn, percent) if turn < PIVOTS else remaining_pairs(named, percent)
+        pairs = pivot_pairs(named, turn, percent) if turn < PIVOTS else remaining_pairs(named, nodes, percent)
         found = verified(pairs, nodes, docs, n, percent)
         links = found if links is None else links.union(found)
         labels = components(links)
