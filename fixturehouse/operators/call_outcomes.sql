@@ -23,7 +23,7 @@ SELECT r.entity_type, r.run_id, r.batch_id, r.sub_no, r.call_id AS final_call_id
             WHEN r.status = 404 THEN '404'
             WHEN r.status BETWEEN 500 AND 599 THEN '5xx'
             WHEN r.status IS NOT NULL THEN r.status::VARCHAR
-            WHEN lower(coalesce(r.fault, '')) LIKE 'timeout%' THEN 'timeout'
+            WHEN coalesce(r.fault, '') LIKE 'timeout%' THEN 'timeout'
             ELSE 'network' END AS outcome,
        r.attempt::INT AS retry_count,
        (CASE WHEN r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'ARRAY'

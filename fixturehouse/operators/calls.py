@@ -26,6 +26,9 @@ from fixturehouse.functions.json import parse
 
 REQUEST_KEY = ["entity_type", "run_id", "batch_id", "sub_no"]
 
+# How the fault of a lookup begins that broke off for another reason than the network.
+UNEXPECTED = "unexpected "
+
 
 def final_attempts(calls: DataFrame) -> DataFrame:
     """One row per request with its final attempt and its parsed body.
@@ -59,7 +62,8 @@ def classify(final: DataFrame) -> DataFrame:
         .when(status == 404, F.lit("404"))
         .when(status.between(500, 599), F.lit("5xx"))
         .when(status.isNotNull(), status.cast("string"))
-        .when(F.lower(F.coalesce(F.col("fault"), F.lit(""))).startswith("timeout"), F.lit("timeout"))
+        .when(F.col("fault").startswith("timeout"), F.lit("timeout"))
+        .when(F.col("fault").startswith(UNEXPECTED), F.lit("unknown"))
         .otherwise(F.lit("network"))
     )
     docs = F.try_variant_get(F.col("parsed"), "$", "array<variant>")

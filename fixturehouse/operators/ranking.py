@@ -2,41 +2,37 @@
 
 ``row_number()`` over a window partitioned by the group key sends a whole
 group to one task, so a backfill run holding a third of all rows would be
-ranked by a single core. Here rows are range-partitioned on (group, order),
-which splits a hot group across many tasks. Each task numbers its rows
-locally, and a small table of per-task, per-group counts turns local
-numbers into group positions. That table has at most one row per (task,
-group) pair, i.e. no more than partitions + groups rows.
+ranked by a single core. Here every group is cut into buckets by a function
+of the data that never falls in the wanted order. Rows are numbered within
+their bucket, and the sizes of the earlier buckets turn that into a position
+in the group. Nothing depends on how Spark happens to partition the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def positions(df: DataFrame, group: list[str], order: list[str], out: str = "position") -> DataFrame:
+def positions(df: DataFrame, group: list[str], order: list[str], bucket: Column, out: str = "position") -> DataFrame:
     """Add ``out``: the 0-based rank of each row within ``group`` by ``order``.
 
-    ``group`` + ``order`` should be unique; ties are numbered arbitrarily.
+    ``bucket`` must not fall when rows are in that order; it decides how many
+    rows one task numbers. ``group`` + ``order`` should be unique; ties are
+    numbered arbitrarily.
     """
-    keys = [*group, *order]
-    ranged = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-    )
-    spans = ranged.groupBy("_part", *group).agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")
-    )
-    by_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
-    earlier = by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    joined = ranged.join(spans.select("_part", *group, "_first", "_offset"), ["_part", *group])
-    return joined.withColumn(out, F.col("_offset") + F.col("_row") - F.col("_first")).drop(
-        "_part", "_row", "_first", "_offset"
-    )
+    rows = df.withColumn("_bucket", bucket)
+    keys = [*group, "_bucket"]
+    earlier = Window.partitionBy(*group or [F.lit(0)]).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *[F.col(k).alias(f"_of{k}") for k in keys], F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in keys])
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    return rows.withColumn("_row", local).join(sizes, same).withColumn(out, F.col("_offset") + F.col("_row")).drop(
+        "_row", "_offset", "_bucket", *[f"_of{k}" for k in keys])
 
 
 def cut_batches(df: DataFrame, group: list[str], position: str, value: str, size: int) -> DataFrame:

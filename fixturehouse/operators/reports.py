@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixturehouse.functions.json import json_kind, parse
@@ -106,9 +106,10 @@ def outcome_price_check(markets: DataFrame) -> DataFrame:
     """Markets whose outcome prices do not parse, do not sum to one, or do not
     match the number of outcomes."""
     m = markets.where(F.col("outcome_prices").isNotNull())
-    zero = F.lit(0).cast("decimal(20,6)")
+    # summed with all their decimals and rounded once
     total = F.aggregate(
-        "outcome_prices", zero, lambda acc, x: (acc + x.try_cast("decimal(20,6)")).cast("decimal(20,6)"))
+        "outcome_prices", F.lit(0).cast("decimal(38,18)"),
+        lambda acc, x: (acc + x.try_cast("decimal(37,18)")).cast("decimal(38,18)")).cast("decimal(20,6)")
     n_out = F.when(F.col("outcomes").isNull(), F.lit(None)).otherwise(F.size("outcomes")).cast("int")
     r = m.select("condition_id", n_out.alias("n_outcomes"), F.size("outcome_prices").cast("int").alias("n_prices"),
                  total.alias("price_sum"))
@@ -237,7 +238,7 @@ def run_error_breakdown(fetch_errors: DataFrame) -> DataFrame:
 def retry_plan(fetch_errors: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Dead-lettered event IDs of each run, sorted as text, in batches of ``size``."""
     ids = fetch_errors.where(F.col("entity_type") == "event").select("run_id", "entity_id").distinct()
-    ranked = positions(ids, ["run_id"], ["entity_id"])
+    ranked = positions(ids, ["run_id"], ["entity_id"], F.substring("entity_id", 1, 4))
     return cut_batches(ranked, ["run_id"], "position", "entity_id", size)
 
 
@@ -258,3 +259,25 @@ def resumed_run_diff(first: DataFrame, last: DataFrame, entity_type: str, key: s
     out = j.select("run_id", F.lit(entity_type).alias("entity_type"), F.col(key).alias("entity_id"), "copies",
                    changed.alias("changed_keys"), "first_payload", "last_payload")
     return out.where(F.size("changed_keys") > 0)
+
+
+def run_throughput(calls: DataFrame, landed: DataFrame, pause_s: int = 300) -> DataFrame:
+    """Documents per minute of capture time and run. Gaps between calls of over
+    ``pause_s`` seconds don't count. Gaps are added up hour by hour, then between
+    hours, so that a long run is spread over many tasks."""
+    times = calls.select("run_id", F.unix_micros("called_at").alias("t")).distinct().withColumn(
+        "hour", F.floor(F.col("t") / 3_600_000_000))
+
+    def counted(gap: Column) -> Column:
+        return F.coalesce(F.when(gap <= pause_s * 1_000_000, gap), F.lit(0))
+
+    in_hour = Window.partitionBy("run_id", "hour").orderBy("t")
+    hours = times.withColumn("gap", counted(F.col("t") - F.lag("t").over(in_hour))).groupBy("run_id", "hour").agg(
+        F.sum("gap").alias("gaps"), F.min("t").alias("first"), F.max("t").alias("last"))
+    between = F.col("first") - F.lag("last").over(Window.partitionBy("run_id").orderBy("hour"))
+    spans = hours.withColumn("gaps", F.col("gaps") + counted(between)).groupBy("run_id").agg(
+        (F.sum("gaps") / 1_000_000).alias("capture_s"))
+    documents = F.coalesce(F.col("raw_events") + F.col("raw_series") + F.col("raw_markets"), F.lit(0))
+    return spans.join(landed, "run_id", "left").select(
+        "run_id", documents.cast("long").alias("documents"), "capture_s",
+        F.when(F.col("capture_s") > 0, documents * 60 / F.col("capture_s")).alias("documents_per_minute"))

@@ -26,6 +26,8 @@ from fixturehouse.operators import marts, merge, quality
 from fixturehouse.plans import runs as runs_plan
 from fixturehouse.plans.bronze import Bronze
 from fixturehouse.plans.silver import Silver
+from fixturehouse.sources import captures, lookup
+from fixturehouse.sources.id_lists import batch_event_ids, read_event_ids
 
 BRONZE_SCHEMAS = {
     "raw_events": "run_id string, event_id string, source_endpoint string, ingested_at timestamp, "
@@ -116,9 +118,13 @@ class Warehouse:
     def bronze(self, table: str) -> DataFrame:
         return storage.read_runs(self.spark, self.root, f"bronze/{table}", self._schema(BRONZE_SCHEMAS[table]))
 
-    def land(self, ledger: DataFrame, id_lines: DataFrame, calls: DataFrame, run_ids: list[str]) -> DataFrame:
+    def land(self, ledger: DataFrame, id_lines: DataFrame, calls: DataFrame, run_ids: list[str],
+             replace: bool = False) -> DataFrame:
         """Land runs ``run_ids`` from their ID lists and captured calls.
 
+        With ``replace``, ``calls`` hold all that was captured of these runs, and
+        what they landed before makes way for what is derived now.
+
         Rows already in bronze keep their key rules: events and series keep
         the first landing, markets take the new payload but keep their first
         parent event, errors take the latest cause.
@@ -140,7 +146,9 @@ class Warehouse:
         for table, (keys, update) in keyed.items():
             current = self.bronze(table).where(pick)
             incoming = getattr(derived, table)
-            if update is None:
+            if replace:
+                merged = incoming
+            elif update is None:
                 merged = current.unionByName(merge.insert_absent(current, incoming, keys))
             else:
                 merged = merge.upsert(current, incoming, keys, update, check_unique=False)
@@ -294,6 +302,24 @@ class Warehouse:
     def gold(self, mart: str) -> DataFrame | None:
         return storage.read(self.spark, self.root, f"gold/{mart}")
 
+    def fetch(self, ledger: DataFrame, id_lines: DataFrame, transport: lookup.Transport, run_ids: list[str],
+              **options) -> DataFrame:
+        """Look up the events of each run's ID list, then their markets, and land both.
+
+        ``transport`` does the requests and ``options`` are those of
+        :func:`lookup.lookup`. Every attempt is captured before anything is derived
+        from it. Failed requests become fetch errors; none stops the job.
+        """
+        lines = id_lines.where(F.col("run_id").isin(run_ids))
+        requests = lookup.event_requests(batch_event_ids(read_event_ids(lines)))
+        events = lookup.capture(lookup.lookup(requests, transport, captures.EVENT_ENDPOINT, **options),
+                                self.root, "captures/event_calls")
+        answered = Bronze(ledger, lines, captures.unify_calls(events, events.limit(0)))
+        requests = lookup.market_requests(answered.nested_markets)
+        markets = lookup.capture(lookup.lookup(requests, transport, captures.MARKET_ENDPOINT, **options),
+                                 self.root, "captures/market_calls")
+        return self.land(ledger, lines, captures.unify_calls(events, markets), run_ids)
+
     # whole job -------------------------------------------------------------------
     def run_all(self, ledger: DataFrame, id_lines: DataFrame, calls: DataFrame,
                 now: datetime | None = None) -> DataFrame:
@@ -312,7 +338,7 @@ class Warehouse:
         self.publish_gold()
         derived = Bronze(ledger, id_lines, calls)
         counters = runs_plan.run_counters(derived)
-        final = runs_plan.complete_runs(self.ledger(), counters, which="all", now=now)
+        final = runs_plan.complete_runs(self.ledger(), counters, which="counted", now=now)
         self.write_ledger(final)
         return self.ledger()
 

@@ -70,17 +70,19 @@ def complete_runs(ledger: DataFrame, counters: DataFrame, which: str = "running"
                   now: datetime | None = None) -> DataFrame:
     """Mark runs completed with their counters.
 
-    ``which='running'`` closes only the open runs (completed runs keep NULL
-    counters); ``which='all'`` stamps every run, as after processing each.
+    ``which='running'`` closes every open run; ``which='counted'`` stamps the
+    runs of ``counters``, as after processing them. All other rows stay as they
+    are, with the counters they have.
     """
     now = now or datetime.now(timezone.utc)
-    base = ledger.select("run_id", "started_at", "completed_at", "status")
-    j = base.join(counters, "run_id", "left")
-    target = F.col("status") == "running" if which == "running" else F.lit(True)
+    old = [F.col(c) if c in ledger.columns else F.lit(None).cast("int").alias(c) for c in COUNTERS]
+    new = counters.select("run_id", F.struct(*COUNTERS).alias("_new"))
+    j = ledger.select("run_id", "started_at", "completed_at", "status", *old).join(new, "run_id", "left")
+    target = F.col("status") == "running" if which == "running" else F.col("_new").isNotNull()
     done_at = F.greatest(F.lit(now).cast("timestamp"), F.col("started_at"))
     return j.select(
         "run_id", "started_at",
         F.when(target & (F.col("status") == "running"), done_at).otherwise(F.col("completed_at")).alias("completed_at"),
         F.when(target, F.lit("completed")).otherwise(F.col("status")).alias("status"),
-        *[F.when(target, F.col(c)).otherwise(F.lit(None)).cast("int").alias(c) for c in COUNTERS],
+        *[F.when(target, F.col(f"_new.{c}")).otherwise(F.col(c)).cast("int").alias(c) for c in COUNTERS],
     )

@@ -44,16 +44,13 @@ def build(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder that jobs write intermediate tables below.
 
-    Jobs that cut lineage or keep versioned tables write below it. It must be
-    set by whoever runs the session; nothing here falls back to a folder that
-    only one machine can see.
+    ``spark.checkpoint.dir`` names it. Where that is unset it is the session's
+    warehouse, which executors and driver share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

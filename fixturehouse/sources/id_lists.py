@@ -17,6 +17,8 @@ from fixturehouse.operators.ranking import cut_batches, positions
 
 # Requests ask for at most this many IDs each.
 BATCH_SIZE = 50
+# Lines of one list that a single task numbers.
+BUCKET_LINES = 50_000
 
 HEADER = "event_id"
 
@@ -36,7 +38,7 @@ def read_event_ids(id_lines: DataFrame) -> DataFrame:
     cells = id_lines.where(F.col("line_no") != 0).select(
         "run_id", "line_no", clean_cell(F.col("line")).alias("event_id")
     )
-    return positions(cells, ["run_id"], ["line_no"]).select(
+    return positions(cells, ["run_id"], ["line_no"], F.floor(F.col("line_no") / BUCKET_LINES)).select(
         "run_id", "line_no", "event_id", F.col("position").cast("long")
     )
 
@@ -55,6 +57,6 @@ def read_id_csv(spark: SparkSession, path: str, run_id: str) -> DataFrame:
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     numbered = positions(
-        lines.withColumn("_seq", F.monotonically_increasing_id()), [], ["_seq"], "line_no"
+        lines.withColumn("_seq", F.monotonically_increasing_id()), [], ["_seq"], F.shiftright("_seq", 33), "line_no"
     )
     return numbered.select(F.lit(run_id).alias("run_id"), "line_no", "line")

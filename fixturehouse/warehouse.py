@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixturehouse import session
+from fixturehouse import session, storage
 from fixturehouse.operators import calls as calls_op
 from fixturehouse.operators import marts, quality, reports
 from fixturehouse.plans import runs as runs_plan
@@ -386,25 +386,14 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_delete_events(spark: SparkSession, data_dir: str, before: str = RETIRE_BEFORE) -> DataFrame:
-    """Rows removed and left per silver table when retired events cascade."""
+    """Remove retired events with their markets and links from stored silver
+    tables; returns the rows removed and left per table."""
     s = Layers(spark, data_dir).silver
-    retired = s.events_state.where(F.col("end_date") < F.lit(before).cast("timestamp")).select("event_id")
-
-    def split(name: str, df: DataFrame, by_event: bool) -> DataFrame:
-        if by_event:
-            flagged = df.select("event_id").join(retired.withColumn("_gone", F.lit(True)), "event_id", "left")
-            gone = F.coalesce(F.col("_gone"), F.lit(False))
-        else:
-            flagged, gone = df, F.lit(False)
-        return flagged.agg(F.count_if(gone).alias("rows_removed"), F.count_if(~gone).alias("rows_left")).select(
-            F.lit(name).alias("table_name"), "rows_removed", "rows_left")
-
-    return quality._union([
-        split("events", s.events_state, True),
-        split("markets", s.markets_state, True),
-        split("event_series", s.links_state, True),
-        split("series", s.series_state, False),
-    ])
+    wh = scratch_warehouse(spark, "cascade")
+    for table, df in (("series", s.series_state), ("events", s.events_state), ("event_series", s.links_state),
+                      ("markets", s.markets_state)):
+        storage.write(df, wh.root, f"silver/{table}")
+    return wh.cascade_delete(before)
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,15 +476,27 @@ def latest_open_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_open_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run to continue, or a new run ID from the current time."""
-    return runs_plan.resume_open_run(spark, captures.run_ledger(spark, data_dir))
+    """The run to continue, or a new one from the current time, which the stored
+    ledger then lists as running."""
+    wh = scratch_warehouse(spark, "resume")
+    ledger, chosen = runs_plan.open_run(spark, captures.run_ledger(spark, data_dir), datetime.now(timezone.utc))
+    wh.write_ledger(ledger)
+    return chosen
 
 
 def complete_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after closing every open run with its counters."""
+    """The stored ledger after closing every open run with its counters."""
+    b = Layers(spark, data_dir).bronze
+    wh = scratch_warehouse(spark, "complete")
+    wh.write_ledger(b.ledger)
+    wh.write_ledger(runs_plan.complete_runs(wh.ledger(), runs_plan.run_counters(b), "running"))
+    return wh.ledger().select("run_id", "started_at", "status", *runs_plan.COUNTERS)
+
+
+def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents landed per minute of capture time, for every run with calls."""
     b = Layers(spark, data_dir).bronze
-    done = runs_plan.complete_runs(b.ledger, runs_plan.run_counters(b), "running")
-    return done.select("run_id", "started_at", "status", *runs_plan.COUNTERS)
+    return reports.run_throughput(b.calls, b.counts_per_run(b.ledger))
 
 
 def run_duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,10 +505,6 @@ def run_duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_duration_drift(b.ledger, b.raw_events)
 
 
-def now_utc() -> datetime:
-    return datetime.now(timezone.utc)
-
-
 # --- streaming ------------------------------------------------------------------------
 
 def _stream_paths(data_dir: str) -> tuple[str, str]:
@@ -560,13 +557,18 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.scratch_dir(spark, "stream-gold")
     job = StreamIngest(spark, root, b.ledger, b.id_lines)
 
+    failed: list[GateFailed] = []
+
     def refresh(_touched: list[str]) -> None:
         job.wh.refresh_silver()
+        failed.clear()
         try:
             job.wh.publish_gold()
-        except GateFailed:
-            pass  # the previous marts stay published
+        except GateFailed as exc:  # the previous marts stay until a later batch mends it
+            failed.append(exc)
 
     job.after_batch = refresh
     job.run(*_stream_paths(data_dir), checkpoint=f"{root}/_checkpoint")
+    if failed:
+        raise failed[0]
     return job.wh.gold("event_summary")

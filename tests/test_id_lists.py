@@ -22,7 +22,7 @@ def test_positions_match_row_number_on_a_hot_group(spark):
         .alias("run_id"),
         (F.col("id") * 7 % 5003).alias("line_no"),
     )
-    got = positions(df, ["run_id"], ["line_no"])
+    got = positions(df, ["run_id"], ["line_no"], F.floor(F.col("line_no") / 500))
     expected = df.withColumn("expected", F.row_number().over(Window.partitionBy("run_id").orderBy("line_no")) - 1)
     diff = got.join(expected, ["run_id", "line_no"]).where(F.col("position") != F.col("expected"))
     assert got.count() == 5000 and diff.count() == 0
@@ -34,3 +34,17 @@ def test_batches_of_fifty_rebuild_the_list(spark):
     batches = batch_event_ids(ev).orderBy("batch_no").collect()
     assert [b.n_ids for b in batches] == [50, 50, 23]
     assert [x for b in batches for x in b.ids] == ids
+
+
+def test_long_list_keeps_every_line_and_place(spark):
+    # a hot run with most lines beside a small one, long enough for many buckets and partitions
+    lines = spark.range(0, 200_000, numPartitions=16).select(
+        F.when(F.col("id") % 50 == 0, F.lit("small")).otherwise(F.lit("hot")).alias("run_id"),
+        (F.col("id") + 1).alias("line_no"), F.concat(F.lit(" e"), F.col("id").cast("string")).alias("line"))
+    ids = read_event_ids(lines)
+    placed = ids.select("run_id", "line_no", "event_id", "position").toPandas().sort_values(["run_id", "line_no"])
+    assert len(placed) == 200_000
+    assert (placed.event_id == "e" + (placed.line_no - 1).astype(str)).all()
+    assert (placed.position == placed.groupby("run_id").cumcount()).all()
+    sizes = batch_event_ids(ids).groupBy("run_id").agg(F.sum("n_ids").alias("n"), F.max("n_ids").alias("most")).collect()
+    assert {(r.run_id, r.n, r.most) for r in sizes} == {("hot", 196_000, 50), ("small", 4_000, 50)}

@@ -96,3 +96,45 @@ def test_stream_outcomes_and_series(spark, tmp_path):
 
     expected = unnest.distinct_series(batch.series_copies).select("run_id", "series_id", "title", "slug")
     assert _rows(s.result()) == _rows(expected)
+
+
+def test_stream_takes_an_earlier_copy_that_arrives_later(spark, tmp_path):
+    later = [{"id": "1", "title": "second pass", "series": [{"id": "10", "title": "second"}], "markets": [{"id": "101"}]}]
+    earlier = [{"id": "1", "title": "first pass", "series": [{"id": "10", "title": "first"}], "markets": [{"id": "101"}]}]
+    ev = [builders.event_call(50, RUN, 0, ["1"], later), builders.event_call(3, RUN, 1, ["1"], earlier)]
+    ledger, ids = builders.ledger(spark), builders.id_lines(spark, RUN, ["1"])
+    job = StreamIngest(spark, str(tmp_path / "wh"), ledger, ids)
+    for epoch, row in enumerate(ev):
+        job.handle(builders.calls(spark, [row], []), epoch)
+    batch = Bronze(ledger, ids, builders.calls(spark, ev, []))
+    for table in ("raw_events", "raw_series", "raw_markets"):
+        assert _rows(job.wh.bronze(table).select("raw_payload")) == _rows(getattr(batch, table).select("raw_payload")), table
+    assert "first pass" in job.wh.bronze("raw_events").first().raw_payload
+
+
+def test_runs_keep_their_counters_and_only_processed_ones_close(spark, tmp_path):
+    ledger, ids, calls = builders.worked_example(spark)
+    ledger = ledger.withColumn("status", F.lit("running")).withColumn("completed_at", F.lit(None).cast("timestamp"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    waiting = spark.createDataFrame([("2026-08-03T06:00:00Z", builders.T0)], "run_id string, started_at timestamp")
+    wh.open_runs(waiting)
+    wh.run_all(ledger, ids, calls)
+    run2 = "2026-08-02T06:00:00Z"
+    second = builders.ledger(spark, [(run2, builders.T0, None, "running")])
+    more = builders.calls(spark, [builders.event_call(21, run2, 0, ["3"], [{"id": "3"}])], [])
+    wh.run_all(second, builders.id_lines(spark, run2, ["3"]), more)
+    rows = {r.run_id: (r.status, r.events_fetched, r.events_failed) for r in wh.ledger().collect()}
+    assert rows == {RUN: ("completed", 3, 1), run2: ("completed", 1, 0), "2026-08-03T06:00:00Z": ("running", None, None)}
+
+
+def test_resume_opens_a_run_only_when_none_is_open(spark):
+    from datetime import datetime, timezone
+
+    from fixturehouse.plans import runs
+
+    now = datetime(2026, 9, 1, 8, 0, 5, tzinfo=timezone.utc)
+    ledger, chosen = runs.open_run(spark, builders.ledger(spark), now)
+    assert _rows(chosen) == [("2026-09-01T08:00:05Z", False)]
+    assert {r.run_id: r.status for r in ledger.collect()} == {RUN: "completed", "2026-09-01T08:00:05Z": "running"}
+    again, chosen = runs.open_run(spark, ledger, now)
+    assert _rows(chosen) == [("2026-09-01T08:00:05Z", True)] and again.count() == 2

@@ -5,7 +5,9 @@ import json
 from pyspark.sql import functions as F
 
 from fixturehouse.operators import calls as calls_op
+from fixturehouse.plans.jobs import Warehouse
 from fixturehouse.sources import lookup
+from tests import builders
 
 
 def test_retries_follow_the_rules(spark):
@@ -32,3 +34,26 @@ def test_retries_follow_the_rules(spark):
         "entity_type", F.lit("event"))
     out = {r.batch_id: (r.outcome, r.retry_count, r.documents) for r in calls_op.call_outcomes(got).collect()}
     assert out == {0: ("ok", 1, 1), 1: ("5xx", 3, 0), 2: ("404", 0, 0), 3: ("unknown", 1, 0)}
+
+
+def test_two_pass_fetch_lands_events_markets_and_failures(spark, tmp_path):
+    run = "2026-08-01T06:00:00Z"
+
+    def transport(endpoint, ids, timeout_s):
+        if "" in ids:
+            raise ValueError("blank id")  # not a network error
+        if endpoint == "/events":
+            body = [e for e in builders.EVENT_BODY if str(e["id"]) in ids]
+        else:
+            body = [m for m in builders.DETAIL_BODY if str(m["id"]) in ids]
+        return 200, json.dumps(body), None
+
+    ids = ["1", "2", "4"] + [f"gone{i}" for i in range(47)] + ["", "3"]  # the second batch holds the blank
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.fetch(builders.ledger(spark), builders.id_lines(spark, run, ids), transport, [run],
+             partitions=2, sleep=lambda s: None)
+    assert {r.event_id for r in wh.bronze("raw_events").collect()} == {"1", "2"}
+    volumes = {r.market_id: json.loads(r.raw_payload).get("volume24hr") for r in wh.bronze("raw_markets").collect()}
+    assert set(volumes) == {"101", "102", "103", "201"} and volumes["101"] == 75
+    errors = {r.entity_id: r.error_type for r in wh.bronze("fetch_errors").collect()}
+    assert errors["3"] == errors[""] == "unknown" and errors["4"] == "not_returned" and len(errors) == 50
