@@ -6,8 +6,8 @@ prefixes are joined. Length, positional and suffix filters thin out the pairs; w
 is left is verified on the whole texts, once per pair.
 
 What is wanted are connected components, so a large group of copies never gives
-all its pairs: equal sets are one node; nodes are first compared with one pivot of
-their group; after that, only pairs from different components are."""
+all its pairs: equal sets are one node; nodes are first compared with a few pivots
+of their group; after that, only pairs from different components are."""
 
 from __future__ import annotations
 
@@ -26,8 +26,10 @@ from fixturehouse.llm.word_hashes import mix, sequences, word_hashes
 COUNTERS = 1 << 17
 #: Counts of n-grams by their first bits, from which the suffix filter tells how many two sets can share.
 BINS = 64
-#: Rounds with pivots before all remaining pairs of different components are compared.
-PIVOTS = 2
+#: Pivots that a node is compared with in each round, before all remaining pairs of
+#: different components are compared. The first round joins most copies; the second
+#: gives those around the threshold more chances to meet a similar one.
+PIVOTS = (1, 16)
 #: Keys of texts to fetch are broadcast up to this number (16 bytes each), else shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -95,14 +97,18 @@ def shared_grams(sets: DataFrame) -> DataFrame:
                   .filter("several AND copy IS NOT TRUE").select("gram", "node", "size", "at"))
 
 
-def pivot_pairs(grams: DataFrame, turn: int, percent: int) -> DataFrame:
-    """(a, b): every node with the pivot that it shares most n-grams with, among the
-    pivots of its n-grams that belong to another component."""
-    pivot = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "size", "component")).over(Window.partitionBy("gram"))
-    return (grams.withColumn("p", pivot).filter("component <> p.component")
+def pivot_pairs(grams: DataFrame, pivots: int, percent: int) -> DataFrame:
+    """(a, b): every node with up to ``pivots`` others of different components. Each
+    n-gram has one pivot for each of as many hashes; per hash, a node takes the pivot
+    that it shares most n-grams with."""
+    group = Window.partitionBy("gram")
+    first = [F.min(F.struct(F.xxhash64("node", F.lit(i)), F.lit(i).alias("turn"), "node", "size", "component")).over(group) for i in range(pivots)]
+    return (grams.withColumn("several", F.min("component").over(group) < F.max("component").over(group)).filter("several")
+            .select("node", "size", "component", F.explode(F.array(*first)).alias("p"))
+            .filter("component <> p.component")
             .filter(percent * F.greatest("size", "p.size") <= 100 * F.least("size", "p.size"))
-            .groupBy(F.col("node").alias("a"), F.col("p.node").alias("b")).agg(F.count("*").alias("n"))
-            .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
+            .groupBy(F.col("node").alias("a"), F.col("p.turn").alias("turn"), F.col("p.node").alias("b")).agg(F.count("*").alias("n"))
+            .groupBy("a", "turn").agg(F.max_by("b", F.struct("n", "b")).alias("b")).select("a", "b").distinct())
 
 
 def bins_apart(x: str, y: str) -> Column:
@@ -168,9 +174,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "d
     grams = shared_grams(sets)
     labels = nodes.select("node", F.col("node").alias("component")).limit(0)
     links = None
-    for turn in range(PIVOTS + 1):
+    for pivots in (*PIVOTS, 0):
         named = grams.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = pivot_pairs(named, turn, percent) if turn < PIVOTS else remaining_pairs(named, nodes, percent)
+        pairs = pivot_pairs(named, pivots, percent) if pivots else remaining_pairs(named, nodes, percent)
         found = verified(pairs, nodes, docs, n, percent)
         links = found if links is None else links.union(found)
         labels = components(links)
