@@ -104,7 +104,7 @@ def pivot_pairs(grams: DataFrame, pivots: int, percent: int) -> DataFrame:
     group = Window.partitionBy("gram")
     first = [F.min(F.struct(F.xxhash64("node", F.lit(i)), F.lit(i).alias("turn"), "node", "size", "component")).over(group) for i in range(pivots)]
     return (grams.withColumn("several", F.min("component").over(group) < F.max("component").over(group)).filter("several")
-            .select("node", "size", "component", F.explode(F.array(*first)).alias("p"))
+            .withColumn("pivots", F.array(*first)).select("node", "size", "component", F.explode("pivots").alias("p"))
             .filter("component <> p.component")
             .filter(percent * F.greatest("size", "p.size") <= 100 * F.least("size", "p.size"))
             .groupBy(F.col("node").alias("a"), F.col("p.turn").alias("turn"), F.col("p.node").alias("b")).agg(F.count("*").alias("n"))
