@@ -68,7 +68,8 @@ def describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def count(batch):
         total = np.zeros(COUNTERS)
         for part in slices([batch], 0):
-            grams = np.concatenate([np.empty(0, np.uint64), *gram_sets(part.column(0).to_pylist(), n)])
+            # n-grams across the ends of texts count too, which matters as little as collisions
+            grams = sequences(word_hashes([(t or "").encode().lower() for t in part.column(0).to_pylist()])[0], n)
             total += np.bincount((grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         return total
 
@@ -145,14 +146,18 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percen
 
     def compare(batches):
         for part in slices(batches, 2):
-            a, b = part.column(0), part.column(1)
+            a, b, left, right = (part.column(i) for i in range(4))
+            pairs = list(zip(a.to_pylist(), b.to_pylist(), left.to_pylist(), right.to_pylist()))
+            once = list({t for pair in pairs for t in pair[2:]})  # a pivot's text comes with many others
+            sets = {t: (node_of(s), s) for t, s in zip(once, gram_sets(once, n))}
             kept = []
-            left, right = (gram_sets(part.column(i).to_pylist(), n) for i in (2, 3))
-            for i, (s, t) in enumerate(zip(left, right)):
-                both = len(np.intersect1d(s, t, assume_unique=True))
+            for i, (x, y, one, two) in enumerate(pairs):
+                (node, s), (other, t) = sets[one], sets[two]
                 # rows of one key can have different texts: only those of the nodes count
-                if 100 * both >= percent * (len(s) + len(t) - both) and node_of(s) == a[i].as_py() and node_of(t) == b[i].as_py():
-                    kept.append(i)
+                if node == x and other == y:
+                    both = len(np.intersect1d(s, t, assume_unique=True))
+                    if 100 * both >= percent * (len(s) + len(t) - both):
+                        kept.append(i)
             yield pa.RecordBatch.from_arrays([a.take(pa.array(kept, pa.int64())), b.take(pa.array(kept, pa.int64()))], names=["a", "b"])
 
     return stored(near.select("a", "b").join(texts.select(F.col("node").alias("a"), F.col("text").alias("s")), "a")

@@ -7,6 +7,10 @@ from xxhash import xxh3_64_intdigest
 
 #: Odd multipliers: a sum of products of word hashes names a sequence of words.
 BASE = 0x9E3779B97F4A7C15
+#: Which bytes part words: ASCII white space.
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: Masks that keep the first 0 to 8 bytes of a little-endian number.
+FIRST = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -24,11 +28,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes of all words, number of words of each text)."""
-    words = [t.split() for t in texts]
-    sizes = np.array([len(w) for w in words], np.int64)
-    flat = (xxh3_64_intdigest(w) for text in words for w in text)
-    return np.fromiter(flat, np.uint64, int(sizes.sum())), sizes
+    """(hashes of all words, number of words of each text). Words of up to 16 bytes
+    are read as two numbers, all at once; longer ones are hashed one by one."""
+    joined = b" ".join([b"", *texts, b" " * 16])
+    gap = SPACE[np.frombuffer(joined, np.uint8)]
+    edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
+    start, end = edges[::2], edges[1::2]
+    size = end - start
+    eight = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))  # the 8 bytes from each place on
+    low, high = eight[start] & FIRST[np.minimum(size, 8)], eight[start + 8] & FIRST[np.clip(size - 8, 0, 8)]
+    hashes = mix(mix(low + size.astype(np.uint64) * np.uint64(BASE)) + high)
+    for i in np.flatnonzero(size > 16).tolist():
+        hashes[i] = xxh3_64_intdigest(joined[start[i]:end[i]])
+    ends = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
+    return hashes, np.diff(np.searchsorted(start, ends), prepend=0)
 
 
 def sequences(hashes: np.ndarray, n: int) -> np.ndarray:
