@@ -22,7 +22,7 @@ DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijkl
 PATTERN = re.compile(r"""
     (?P<email>(?<![\w.+-])[A-Za-z0-9_+-][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}(?!\w))
   | (?P<secret>\bAKIA[0-9A-Z]{16}\b | \bgh[pousr]_[A-Za-z0-9]{36}\b
-      | (?<=[="':\ ])(?=[0-9A-F]*[0-9])(?:[0-9a-f]{40}|[0-9A-F]{40})\b)
+      | (?<=[="':\ ])(?=[0-9A-Fa-f]*[0-9])(?:[0-9a-f]{40}|[0-9A-F]{40})\b)
   | (?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w))
   | (?P<iban>\b[A-Z]{2}\d{2}(?:\ ?[0-9A-Z]{4}){2,7}(?:\ ?[0-9A-Z]{1,3})?\b)
   | (?P<date>\b(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])\b)

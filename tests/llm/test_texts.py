@@ -71,6 +71,14 @@ def test_pseudonyms_keep_format_and_links():
     assert replace_values(text, b"x" * 32)[0] != new
 
 
+def test_tokens_in_hex_are_replaced():
+    # made-up access tokens; the first starts with a letter
+    for token in ("b44e15e0" * 5, "7c0ffee1" * 5, "B44E15E0" * 5):
+        new, found = replace_values(f'token = "{token}"', b"k" * 32)
+        assert found == {"secret": 1} and token not in new
+        assert re.fullmatch(r'token = "([0-9a-f]{40}|[0-9A-F]{40})"', new)
+
+
 def test_pseudonymised_rows(docs, corpus):
     got = pseudonymise(docs, "secret").collect()
     assert len(got) == len(corpus) and sum(r.text is None for r in got) == 1 and all(r.n_replaced == 0 for r in got)
