@@ -33,6 +33,20 @@ PATTERN = re.compile(r"""
 """, re.VERBOSE | re.ASCII)
 #: Texts without any of these hold none of the values.
 HINT = re.compile(r"[0-9]|@|AKIA")
+#: Kinds written in groups, so that other groups beside them look like a part of them.
+ROWS = ("card", "iban")
+#: Card numbers as the payment networks issue them, by first digits and length.
+ISSUED = re.compile(r"""4(?:\d{12}|\d{15}|\d{18}) | (?:5[1-5]|2[2-7])\d{14} | 3[47]\d{13}
+  | (?:3[05689]|5[06-9]|6\d|8[12])\d{11,17}""", re.VERBOSE | re.ASCII)
+#: Card numbers as they are printed: in one piece, in fours, or as 4-6-5 and 4-6-4.
+PRINTED = re.compile(r"\d+|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}", re.ASCII)
+#: The length of each country's IBANs.
+IBAN_SIZES = {part[:2]: int(part[2:]) for part in """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29
+    ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20
+    LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29
+    PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20
+    YE30""".split()}
 
 
 def luhn_digit(digits: str) -> str:
@@ -128,20 +142,63 @@ def _key(secret: str) -> bytes:
     return blake2b(secret.encode(), digest_size=32).digest()
 
 
+def number_in(kind: str, value: str, key: bytes, sure: bool = False) -> tuple[str, str, bool] | None:
+    """The card number or IBAN at the start of a row of groups, its pseudonym, and
+    if it has the usual form. Other numbers or words may follow it in the row.
+
+    Any digits pass a card's check one time in ten. So a part of a row must be issued
+    or printed like a card number; with ``sure``, whatever is found must be both."""
+    found = []
+    for group in re.finditer(r"\w+", value):
+        part = value[:group.end()]
+        plain = re.sub("[ -]", "", part)
+        if kind == "iban":
+            known, usual = IBAN_SIZES.get(plain[:2]) == len(plain), len(plain) >= min(IBAN_SIZES.values())
+            likely = usual
+        else:
+            known, printed = bool(ISSUED.fullmatch(plain)), bool(PRINTED.fullmatch(part))
+            usual, likely = known and printed, len(plain) >= 13 and (known or printed)
+        if usual or not sure and (likely or part == value):
+            found.append((known, len(part), part, usual))
+    for _, _, part, usual in sorted(found, reverse=True):
+        if (new := pseudonym(kind, part, key)) is not None:
+            return part, new, usual
+    return None
+
+
+def _key(secret: str) -> bytes:
+    return blake2b(secret.encode(), digest_size=32).digest()
+
+
 def replace_values(text: str, key: bytes) -> tuple[str, Counter]:
     """The text with its personal data replaced, and how many of each kind."""
     found: Counter = Counter()
     if not HINT.search(text):
         return text, found
 
-    def swap(match):
-        new = pseudonym(match.lastgroup, match.group(), key)
-        if new is None:
-            return match.group()
-        found[match.lastgroup] += 1
-        return new
-
-    return PATTERN.sub(swap, text), found
+    def usual_later(start: int, end: int) -> bool:
+        """If a card number of the usual form starts at a later group before ``end``."""
+        later = (PATTERN.match(text, start + group.start()) for group in re.finditer(r"(?<= )\w+", text[start:end]))
+        return any(m and m.lastgroup == "card" and number_in("card", m.group(), key, sure=True) for m in later)
+
+    out, done, at, row = [], 0, 0, 0
+    while match := PATTERN.search(text, at):
+        kind, value, start = match.lastgroup, match.group(), match.start()
+        at = match.end()
+        if kind in ROWS:
+            part, new, usual = number_in(kind, value, key, sure=start < row) or (value, None, True)
+            if kind == "card" and not usual and usual_later(start, start + len(part)):
+                new = None
+            if new is None:  # a later group of the row may start another value
+                row = row if start < row else at
+                at = start + re.match(r"\w+", value).end()
+        else:
+            part, new = value, pseudonym(kind, value, key)
+        if new is not None:
+            out += text[done:start], new
+            done = at = start + len(part)
+            found[kind] += 1
+    return "".join(out) + text[done:], found
 
 
 def with_pseudonyms(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:

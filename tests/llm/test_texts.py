@@ -79,6 +79,35 @@ def test_tokens_in_hex_are_replaced():
         assert re.fullmatch(r'token = "([0-9a-f]{40}|[0-9A-F]{40})"', new)
 
 
+@pytest.mark.parametrize("value", [  # made-up card and account numbers with valid check digits
+    "4111 1111 1111 1111", "4111111111111111", "5500-0000-0000-0004", "3782 822463 10005", "6011 0009 9013 9424",
+    "ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "PL61 1090 1014 0000 0712 1981 2874"])
+def test_numbers_beside_other_groups_are_replaced(value):
+    key = b"k" * 32
+    alone, found = replace_values(value, key)
+    assert alone != value and found.total() == 1
+    for after in (" 12/25", " 7", " 123 ok", " EUR", " BANK", " 2024", f" {value}"):
+        assert replace_values(value + after, key)[0] == alone + after.replace(value, alone)
+    new, found = replace_values(f"{value} 10.20.30.40", key)
+    assert new.startswith(f"{alone} ") and "10.20.30.40" not in new and found["ip"] == 1
+
+
+def test_numbers_after_other_groups_are_replaced():
+    # made-up numbers; the first card number of the last text fails its check digit
+    key = b"k" * 32
+    for before, value in (("12 ", "4111 1111 1111 1111"), ("662 ", "4948 8519 6364 9770"), ("AB12 ", "ES91 2100 0418 4502 0005 1332")):
+        assert replace_values(before + value, key)[0] == before + replace_values(value, key)[0]
+    other = "1234 5678 1234 5670"  # of no payment network
+    assert replace_values(f"{other} 12/25", key)[0] == replace_values(other, key)[0] + " 12/25"
+    new, found = replace_values("4111 1111 1111 1112 10.20.30.40", key)
+    assert new.startswith("4111 1111 1111 1112 ") and found == {"ip": 1}
+
+
+def test_lists_of_numbers_stay():
+    text = " ".join(map(str, range(1, 60)))
+    assert replace_values(text, b"k" * 32) == (text, {})
+
+
 def test_pseudonymised_rows(docs, corpus):
     got = pseudonymise(docs, "secret").collect()
     assert len(got) == len(corpus) and sum(r.text is None for r in got) == 1 and all(r.n_replaced == 0 for r in got)
