@@ -71,8 +71,6 @@ class Counter:
         return counts
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.known) > MEMORY:
-            self.known.clear()
         pieces, owner, extra = [], [], []
         for i, word in enumerate(words):
             text = word.decode()
@@ -86,11 +84,11 @@ class Counter:
         self.known.update(zip(words, (counts.astype(int) + extra).tolist()))
 
     def count(self, texts: list[bytes]) -> list[int]:
+        if len(self.known) > MEMORY:
+            self.known.clear()
         split = [t.split() for t in texts]
         if new := set().union(*split) - self.known.keys():
             self.learn(new)
-            if missing := set().union(*split) - self.known.keys():
-                self.learn(missing)
         return [sum(map(self.known.__getitem__, words)) for words in split]
 
 

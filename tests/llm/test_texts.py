@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from fixturehouse.llm import token_counts
 from fixturehouse.llm.language_id import identify
 from fixturehouse.llm.piece_codec import Codec, encode_pieces
 from fixturehouse.llm.pseudonyms import luhn_digit, permute, pseudonymise, replace_values
@@ -41,6 +42,14 @@ def test_token_counts_equal_the_library(docs, corpus, odd_texts):
     assert all(r.over_limit == (r.n_tokens > 100) for r in got)
 
 
+def test_token_counts_outlast_a_full_memory(monkeypatch):
+    monkeypatch.setattr(token_counts, "MEMORY", 3)
+    with open(BPE, encoding="utf-8") as file:
+        counter = Counter(file.read())
+    first, second = b"one two three four", b"one five six seven eight"
+    assert [counter.count([t]) for t in (first, second, first)] == [[4], [5], [4]]
+
+
 def test_pieces_equal_the_library(docs, corpus, odd_texts):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     with open(PIECES, "rb") as file:
