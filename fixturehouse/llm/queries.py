@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fixturehouse.llm import (decontamination, jaccard_join, language_id, piece_codec, pseudonyms, quality_classifier,
+from fixturehouse.llm import (decontamination, jaccard_join, language_id, license_scan, piece_codec, pseudonyms, quality_classifier,
                               quality_rules, repeated_passages, token_counts, web_archive)
 from fixturehouse.llm.batches import fold
 
@@ -81,3 +81,21 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document without passages of 35 words that occur again."""
     kept = repeated_passages.without_repeats(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def license_digest(found: DataFrame) -> DataFrame:
+    """Labels, and the number and bounds of the phrases, from the places of license notices."""
+    phrases = F.filter("places", lambda p: p["exact"])
+    starts = F.transform(phrases, lambda p: p["start"])
+
+    def labels(places):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("places")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document."""
+    return license_digest(license_scan.find_licenses(_table(spark, data_dir, "documents")))
