@@ -46,20 +46,26 @@ def letter(text: str, at: str) -> Column:
     return F.expr(f"substring({text}, {at}, 1)")
 
 
+def bit(at: str) -> str:
+    """Which of 64 bits stands for the letter at a position. Letters can share one."""
+    return f"ascii(substring(letters, {at}, 1)) % 64"
+
+
 def both_ways(words: DataFrame) -> DataFrame:
     """(word, side, letters) of each word as it is and reversed."""
     return words.select("word", F.posexplode(F.array("word", F.reverse("word"))).alias("side", "letters")).withColumn("letters", F.concat("letters", F.lit(END)))
 
 
 def trie_edges(words: DataFrame) -> DataFrame:
-    """(depth, side, node, char, found) of the edges that leave nodes with several words
-    below. ``found`` has word and n where the edge leads to a single one, else null."""
+    """(depth, side, node, char, found, onward) of the edges that leave nodes with several
+    words below. ``found`` has word and n where the edge leads to a single one, else null;
+    ``onward`` has a bit for each letter that can follow."""
     steps = both_ways(words).join(words, "word").select("side", "letters", F.struct("word", "n").alias("w"), F.explode(F.expr("sequence(2, length(word))")).alias("depth"))
     edges = steps.groupBy("depth", "side", F.expr("substring(letters, 1, depth)").alias("node"), letter("letters", "depth + 1").alias("char")).agg(
-        F.min("w").alias("low"), F.max("w").alias("high"))
+        F.min("w").alias("low"), F.max("w").alias("high"), F.bit_or(F.expr(f"shiftleft(1L, {bit('depth + 2')})")).alias("onward"))
     node = Window.partitionBy("side", "node")
     edges = edges.withColumn("several", F.min("low").over(node) < F.max("high").over(node)).filter("several")
-    return stored(edges.select("depth", "side", "node", "char", F.when(F.col("low") == F.col("high"), F.col("low")).alias("found")))
+    return stored(edges.select("depth", "side", "node", "char", F.when(F.col("low") == F.col("high"), F.col("low")).alias("found"), "onward"))
 
 
 def one_level(states: DataFrame, edges: DataFrame) -> DataFrame:
@@ -77,9 +83,9 @@ def one_level(states: DataFrame, edges: DataFrame) -> DataFrame:
         state(fresh & (char != this) & (this != END), 1, 1),  # another letter
         state(fresh, 0, 1),  # a letter more
         state(fresh & (char == following) & (this != END), 2, 1)))  # a letter less
-    return joined.select("word", "side", "letters", F.concat("node", "char").alias("node"), "found", F.explode(moves).alias("m")).select(
-        "word", "side", "letters", "node", "m.at", "m.edits", "found").filter(
-        "found IS NULL OR (found.word <> word AND abs(length(found.word) - length(word)) <= 1 AND levenshtein(found.word, word, 1) = 1)")
+    return joined.select("word", "side", "letters", F.concat("node", "char").alias("node"), "found", "onward", F.explode(moves).alias("m")).select(
+        "word", "side", "letters", "node", "m.at", "m.edits", "found", "onward").filter(
+        f"(found IS NULL AND (edits = 0 OR getbit(onward, {bit('at + 1')}) = 1)) OR (found.word <> word AND abs(length(found.word) - length(word)) <= 1 AND levenshtein(found.word, word, 1) = 1)").drop("onward")
 
 
 def near_words(words: DataFrame) -> DataFrame:
