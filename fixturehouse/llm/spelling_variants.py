@@ -70,7 +70,8 @@ def trie_edges(words: DataFrame) -> DataFrame:
 
 def one_level(states: DataFrame, edges: DataFrame) -> DataFrame:
     """The states after the next edge. Those that have reached a single word hold it in ``found``."""
-    joined = states.join(edges.drop("depth"), ["side", "node"]).filter("edits = 0 OR char = substring(letters, at + 1, 1)")
+    joined = states.join(edges.drop("depth"), ["side", "node"]).filter("edits = 0 OR char = substring(letters, at + 1, 1)").filter(
+        "found IS NULL OR (found.word <> word AND abs(length(found.word) - length(word)) <= 1 AND levenshtein(found.word, word, 1) = 1)")
     ended = F.col("found").isNotNull()
     char, this, following = F.col("char"), letter("letters", "at + 1"), letter("letters", "at + 2")
 
@@ -85,7 +86,7 @@ def one_level(states: DataFrame, edges: DataFrame) -> DataFrame:
         state(fresh & (char == following) & (this != END), 2, 1)))  # a letter less
     return joined.select("word", "side", "letters", F.concat("node", "char").alias("node"), "found", "onward", F.explode(moves).alias("m")).select(
         "word", "side", "letters", "node", "m.at", "m.edits", "found", "onward").filter(
-        f"(found IS NULL AND (edits = 0 OR getbit(onward, {bit('at + 1')}) = 1)) OR (found.word <> word AND abs(length(found.word) - length(word)) <= 1 AND levenshtein(found.word, word, 1) = 1)").drop("onward")
+        f"found IS NOT NULL OR edits = 0 OR getbit(onward, {bit('at + 1')}) = 1").drop("onward")
 
 
 def near_words(words: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ A warehouse is a folder holding:
 * ``ledger``: the runs, a small versioned table;
 * ``bronze/<table>``: run-partitioned tables (landing a run replaces only
   that run, see :mod:`fixturehouse.storage`);
-* ``silver/<table>``, ``silver/quarantine`` and ``gold/<mart>``: versioned
-  tables, each write a complete new version.
+* ``silver/quarantine`` and ``silver/refresh_stats``: run-partitioned as well, so a
+  new run only adds its own rows;
+* ``silver/<table>`` and ``gold/<mart>``: versioned tables, each write a complete
+  new version.
 
 Every job is safe to repeat: bronze keys absorb re-landed rows, silver is
 recomputed from bronze in run order, and gold switches only after the gate
@@ -16,6 +18,7 @@ passes and the new marts' keys are checked.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from fixturehouse import session, storage
 from fixturehouse.operators import marts, merge, quality
 from fixturehouse.plans import runs as runs_plan
+from fixturehouse.plans import silver as silver_plan
 from fixturehouse.plans.bronze import Bronze
 from fixturehouse.plans.silver import Silver
 from fixturehouse.sources import captures, lookup
@@ -56,7 +60,12 @@ SILVER_SCHEMAS = {
                "neg_risk boolean, outcomes array<string>, outcome_prices array<string>, "
                "clob_token_ids array<string>, last_trade_price decimal(10,6), best_bid decimal(10,6), "
                "best_ask decimal(10,6), created_at timestamp, updated_at timestamp, ingested_at timestamp",
+}
+# What each run left out of silver and did to it, per run like bronze.
+SILVER_RUN_SCHEMAS = {
     "quarantine": "run_id string, entity_type string, entity_id string, field string, raw_value string",
+    "refresh_stats": "run_id string, table_name string, rows_in bigint, rows_quarantined bigint, "
+                     "rows_inserted bigint, rows_updated bigint",
 }
 
 # Gate checks that do not block publishing: orphan markets are simply not joined.
@@ -68,12 +77,12 @@ class GateFailed(RuntimeError):
 
 
 class StoredBronze:
-    """Bronze tables of a warehouse, in the shape :class:`Silver` reads."""
+    """Bronze tables of a warehouse, or of some of its runs, in the shape :class:`Silver` reads."""
 
-    def __init__(self, wh: "Warehouse"):
+    def __init__(self, wh: "Warehouse", run_ids: list[str] | None = None):
         self.ledger = wh.ledger()
         for name in BRONZE_SCHEMAS:
-            setattr(self, name, wh.bronze(name))
+            setattr(self, name, wh.bronze(name, run_ids))
 
 
 class Warehouse:
@@ -115,8 +124,14 @@ class Warehouse:
         self.write_ledger(known.unionByName(new, allowMissingColumns=True))
 
     # bronze ----------------------------------------------------------------------
-    def bronze(self, table: str) -> DataFrame:
-        return storage.read_runs(self.spark, self.root, f"bronze/{table}", self._schema(BRONZE_SCHEMAS[table]))
+    def bronze(self, table: str, run_ids: list[str] | None = None) -> DataFrame:
+        """A bronze table, or only the runs ``run_ids`` of it."""
+        return storage.read_runs(self.spark, self.root, f"bronze/{table}", self._schema(BRONZE_SCHEMAS[table]), run_ids)
+
+    def compact(self) -> dict[str, list[str]]:
+        """Merge the small files that many landings leave; returns the runs rewritten per table."""
+        return {t: storage.compact_runs(self.spark, self.root, f"bronze/{t}", self._schema(ddl))
+                for t, ddl in BRONZE_SCHEMAS.items()}
 
     def land(self, ledger: DataFrame, id_lines: DataFrame, calls: DataFrame, run_ids: list[str],
              replace: bool = False) -> DataFrame:
@@ -144,7 +159,7 @@ class Warehouse:
                                                                       "retry_count", "attempted_at"]),
         }
         for table, (keys, update) in keyed.items():
-            current = self.bronze(table).where(pick)
+            current = self.bronze(table, run_ids)
             incoming = getattr(derived, table)
             if replace:
                 merged = incoming
@@ -161,13 +176,12 @@ class Warehouse:
         return self.bronze_counts(run_ids)
 
     def bronze_counts(self, run_ids: list[str] | None = None) -> DataFrame:
-        b = StoredBronze(self)
-        counts = Bronze.counts_per_run(b, b.ledger)
-        return counts if run_ids is None else counts.where(F.col("run_id").isin(run_ids))
+        b = StoredBronze(self, run_ids)
+        return Bronze.counts_per_run(b, b.ledger if run_ids is None else b.ledger.where(F.col("run_id").isin(run_ids)))
 
     def read_run(self, table: str, run_id: str) -> DataFrame:
         """One run of a bronze table, so silver can be re-derived without refetching."""
-        return self.bronze(table).where(F.col("run_id") == run_id)
+        return self.bronze(table, [run_id])
 
     def retire(self, before: str) -> DataFrame:
         """Hide bronze runs started before ``before``; returns rows removed and left."""
@@ -186,6 +200,8 @@ class Warehouse:
 
     # silver -----------------------------------------------------------------------
     def silver(self, table: str) -> DataFrame:
+        if table in SILVER_RUN_SCHEMAS:
+            return storage.read_runs(self.spark, self.root, f"silver/{table}", self._schema(SILVER_RUN_SCHEMAS[table]))
         schema = self._schema(SILVER_SCHEMAS[table]) if table in SILVER_SCHEMAS else None
         return storage.read(self.spark, self.root, f"silver/{table}", schema)
 
@@ -195,63 +211,51 @@ class Warehouse:
         s = Silver(StoredBronze(self), hold=held)
         held.append(s.link_rows.persist(StorageLevel.MEMORY_AND_DISK))
         for table, df in (("series", s.series_state), ("events", s.events_state),
-                          ("event_series", s.links_state), ("markets", s.markets_state),
-                          ("quarantine", s.quarantine)):
+                          ("event_series", s.links_state), ("markets", s.markets_state)):
             storage.write(df, self.root, f"silver/{table}")
-        # One row per run and table: small enough to hand back as rows.
-        stats = s.refresh_stats()
-        stats = self.spark.createDataFrame(stats.collect(), stats.schema)
+        self._write_run_tables(s, s.refresh_stats(), None)
+        runs = [storage.manifest(self.spark, self.root, f"bronze/{t}").select("run_id") for t in BRONZE_SCHEMAS]
+        storage.write(reduce(DataFrame.union, runs).distinct().coalesce(1), self.root, "silver/applied_runs")
         for df in held:
             df.unpersist()
-        return stats
+        return self.silver("refresh_stats")
 
     def apply_new_runs(self, run_ids: list[str]) -> DataFrame:
-        """Merge only ``run_ids`` into the current silver tables.
+        """Merge only ``run_ids`` into the current silver tables; returns their statistics.
 
-        This is the incremental path for a run that is newer than every run
-        already applied: each table is upserted with the run's typed rows
-        (:func:`merge.upsert`), touching the new keys and updating the
-        mutable columns of existing ones. A run that is not newer falls back
-        to :meth:`refresh_silver`, which refolds bronze in run order.
+        This is the incremental path for runs that are newer than every run
+        already applied. It reads no bronze but theirs: each table is upserted
+        with the runs' typed rows (:func:`merge.upsert`), and their quarantine and
+        statistics are added beside those of earlier runs. A run that is not newer
+        falls back to :meth:`refresh_silver`, which refolds bronze in run order.
         """
         applied = self.silver("applied_runs")
         last = applied.agg(F.max("run_id")).first()[0] if applied is not None else None
         if last is None or min(run_ids) <= last:
-            stats = self.refresh_silver()
-            self._record_runs()
-            return stats
-        from fixturehouse.plans import silver as silver_plan
-
-        pick = F.col("run_id").isin(run_ids)
-        s = Silver(StoredBronze(self))
-        now = F.current_timestamp().alias("ingested_at")
-        for table, rows, keys, cols, updates in (
-            ("series", s.typed_series, ["series_id"], silver_plan.SERIES_COLUMNS, silver_plan.SERIES_UPDATES),
-            ("events", s.typed_events, ["event_id"], silver_plan.EVENT_COLUMNS, silver_plan.EVENT_UPDATES),
-            ("event_series", s.event_series_links, ["event_id", "series_id"], silver_plan.LINK_COLUMNS,
-             silver_plan.LINK_UPDATES),
-            ("markets", s.mergeable_markets, ["condition_id"], silver_plan.MARKET_COLUMNS,
-             silver_plan.MARKET_UPDATES),
+            return self.refresh_silver().where(F.col("run_id").isin(run_ids))
+        held: list = []
+        s = Silver(StoredBronze(self, run_ids), hold=held)
+        held.append(s.link_rows.persist(StorageLevel.MEMORY_AND_DISK))
+        known = {table: self.silver(table) for table in SILVER_SCHEMAS}
+        for table, batch, keys, updates in (
+            ("series", s.series_state, ["series_id"], [*silver_plan.SERIES_UPDATES, "ingested_at"]),
+            ("events", s.events_state, ["event_id"], [*silver_plan.EVENT_UPDATES, "ingested_at"]),
+            ("event_series", s.links_state, ["event_id", "series_id"], silver_plan.LINK_UPDATES),
+            ("markets", s.markets_state, ["condition_id"], [*silver_plan.MARKET_UPDATES, "ingested_at"]),
         ):
-            # Several new runs are folded first, so each key enters once.
-            batch = merge.fold_history(rows.where(pick).select("run_id", *cols), keys, "run_id", updates)
-            if table != "event_series":
-                batch = batch.select(*cols, now)
-                upd = [*updates, "ingested_at"]
-            else:
-                batch, upd = batch.select(*cols), updates
-            current = self.silver(table)
-            storage.write(merge.upsert(current, batch.select(*current.columns), keys, upd), self.root,
-                          f"silver/{table}")
-        storage.write(s.quarantine, self.root, "silver/quarantine")
-        self._record_runs()
-        stats = s.refresh_stats().where(pick)
-        return self.spark.createDataFrame(stats.collect(), stats.schema)
-
-    def _record_runs(self) -> None:
-        runs = self.bronze("raw_events").select("run_id").unionByName(
-            self.bronze("raw_markets").select("run_id")).distinct()
-        storage.write(runs.coalesce(1), self.root, "silver/applied_runs")
+            # The state of the new runs alone holds each key once.
+            merged = merge.upsert(known[table], batch, keys, updates, check_unique=False)
+            storage.write(merged, self.root, f"silver/{table}")
+        self._write_run_tables(s, s.refresh_stats(known), run_ids)
+        runs = self.spark.createDataFrame([(r,) for r in run_ids], "run_id string")
+        storage.write(applied.union(runs).coalesce(1), self.root, "silver/applied_runs")
+        for df in held:
+            df.unpersist()
+        return self.silver("refresh_stats").where(F.col("run_id").isin(run_ids))
+
+    def _write_run_tables(self, s: Silver, stats: DataFrame, run_ids: list[str] | None) -> None:
+        for table, df in (("quarantine", s.quarantine), ("refresh_stats", stats)):
+            storage.write_runs(df.repartition("run_id"), self.root, f"silver/{table}", run_ids)
 
     def cascade_delete(self, before: str) -> DataFrame:
         """Remove events that ended before ``before`` with their markets and

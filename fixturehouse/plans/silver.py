@@ -38,6 +38,9 @@ MARKET_COLUMNS = ["condition_id", "market_id", "event_id", "question", "slug", "
                   "outcomes", "outcome_prices", "clob_token_ids", "last_trade_price", "best_bid", "best_ask",
                   "created_at", "updated_at"]
 
+KEYS = {"series": ["series_id"], "events": ["event_id"], "event_series": ["event_id", "series_id"],
+        "markets": ["condition_id"]}
+
 
 class Silver:
     """Silver frames derived from bronze, for the runs of the ledger."""
@@ -154,14 +157,17 @@ class Silver:
         return self._markets_fold.select(*MARKET_COLUMNS, F.current_timestamp().alias("ingested_at"))
 
     # run statistics -----------------------------------------------------------
-    def refresh_stats(self) -> DataFrame:
+    def refresh_stats(self, known: dict[str, DataFrame] | None = None) -> DataFrame:
         """Per run and table: rows in, quarantined, inserted and updated.
 
         Inserted keys per run come from the fold's first-run column; every
-        other good row of a run updates an existing key.
+        other good row of a run updates an existing key. Keys that ``known``
+        tables (by name) hold were inserted before these runs.
         """
 
         def tally(name: str, candidates: DataFrame, good: DataFrame, folded: DataFrame) -> list[DataFrame]:
+            if known:
+                folded = folded.join(known[name], KEYS[name], "left_anti")
             return [
                 self._in_runs(candidates).select("run_id", F.lit(name).alias("table_name"), F.lit(0).alias("k")),
                 self._in_runs(good).select("run_id", F.lit(name).alias("table_name"), F.lit(1).alias("k")),

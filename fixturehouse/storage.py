@@ -18,7 +18,8 @@ import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
@@ -87,14 +88,19 @@ def write(df: DataFrame, root: str, table: str, partition_by: list[str] | None =
 # --- run-partitioned tables -------------------------------------------------------
 #
 # Bronze grows by run, and landing or re-landing a run must touch only that
-# run. A run-partitioned table keeps its rows in data versions
-# ``<table>/data/vNNNNNN`` (partitioned by ``run_id``, each row tagged with
-# its ``_version``) plus a manifest: a small versioned table with one row per
-# live run naming the data version that holds it. Landing writes a data
-# version holding only the landed runs, then a new manifest; readers switch
+# run. A run-partitioned table keeps its rows in folders
+# ``<table>/data/landing=N/run_id=R`` plus a manifest: a small versioned table
+# with one row per live run naming the folder that holds it. Landing writes
+# a new landing with only the landed runs, then a new manifest; readers switch
 # when the manifest is complete. Retention writes a manifest without the
-# retired runs. No file is rewritten or removed, and work is proportional to
-# the runs landed, not to the table.
+# retired runs. No file is updated or removed, and work is proportional to
+# the runs landed, not to the table. Readers open the folders of the runs they
+# want in a single scan, however many landings there were.
+
+MANIFEST_SCHEMA = StructType([StructField("run_id", StringType()), StructField("folder", StringType())])
+#: Compaction aims at files of this size.
+FILE_BYTES = 128 << 20
+
 
 def _children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
@@ -104,68 +110,67 @@ def _children(spark: SparkSession, path: str) -> list[str]:
 
 
 def manifest(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """(run_id, _version) of every live run of a run-partitioned table."""
+    """(run_id, folder) of every live run of a run-partitioned table."""
     return read(spark, f"{root}/{table}", "manifest", MANIFEST_SCHEMA)
 
 
-def write_runs(df: DataFrame, root: str, table: str, run_ids: list[str]) -> None:
-    """Replace runs ``run_ids`` of a run-partitioned table with ``df``'s rows.
+def write_runs(df: DataFrame, root: str, table: str, run_ids: list[str] | None = None) -> None:
+    """Replace runs ``run_ids`` (all if None) of a run-partitioned table with ``df``'s rows.
 
     A listed run without rows in ``df`` ends up empty.
     """
-    from pyspark.sql import functions as F
-
     spark = df.sparkSession
-    data = f"{root}/{table}"
-    taken = [v for v, _ in _versions(spark, f"{data}/data")]
-    version = max(taken) + 1 if taken else 1
-    path = f"{data}/data/v{version:06d}"
-    tagged = df.withColumn("_version", F.lit(version))
-    tagged.write.mode("errorifexists").partitionBy("run_id").parquet(path)
-    landed = [unquote(name.split("=", 1)[1]) for name in _children(spark, path) if name.startswith("run_id=")]
-    new = spark.createDataFrame([(r, version) for r in landed], MANIFEST_SCHEMA)
-    old = manifest(spark, root, table).where(~F.col("run_id").isin(run_ids))
-    write(old.unionByName(new).coalesce(1), data, "manifest")
+    data = f"{root}/{table}/data"
+    taken = [int(name.split("=")[1]) for name in _children(spark, data) if name.startswith("landing=")]
+    landing = f"landing={max(taken, default=0) + 1:06d}"
+    df.write.mode("errorifexists").partitionBy("run_id").parquet(f"{data}/{landing}")
+    landed = [(unquote(name.split("=", 1)[1]), f"{landing}/{name}")
+              for name in _children(spark, f"{data}/{landing}") if name.startswith("run_id=")]
+    live = spark.createDataFrame(landed, MANIFEST_SCHEMA)
+    if run_ids is not None:
+        live = manifest(spark, root, table).where(~F.col("run_id").isin(run_ids)).unionByName(live)
+    write(live.coalesce(1), f"{root}/{table}", "manifest")
 
 
 def retire_runs(spark: SparkSession, root: str, table: str, run_ids: list[str]) -> None:
     """Hide runs from a run-partitioned table by writing a manifest without them."""
-    from pyspark.sql import functions as F
-
     kept = manifest(spark, root, table).where(~F.col("run_id").isin(run_ids))
     write(kept.coalesce(1), f"{root}/{table}", "manifest")
 
 
-def read_runs(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
-    """Rows of every live run of a run-partitioned table.
+def read_runs(spark: SparkSession, root: str, table: str, schema: StructType,
+              run_ids: list[str] | None = None) -> DataFrame:
+    """Rows of the live runs of a run-partitioned table, or of those in ``run_ids``.
 
-    The manifest has one row per run, so the list of data versions and the
-    broadcast of the manifest are bounded by the number of runs.
+    The manifest has one row per run, so the list of folders is bounded by the
+    number of runs; other runs' folders are not even listed.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import IntegerType, StructField
-
-    m = manifest(spark, root, table)
-    versions = sorted(r[0] for r in m.select("_version").distinct().collect())
-    if not versions:
+    live = manifest(spark, root, table)
+    if run_ids is not None:
+        live = live.where(F.col("run_id").isin(run_ids))
+    folders = sorted(r.folder for r in live.collect())
+    if not folders:
         return spark.createDataFrame([], schema)
-    full = StructType([*schema.fields, StructField("_version", IntegerType())])
-    paths = [f"{root}/{table}/data/v{v:06d}" for v in versions]
-    rows = _read_versions(spark, full, paths)
-    return rows.join(F.broadcast(m), ["run_id", "_version"], "left_semi").select(*schema.fieldNames())
-
-
-def _read_versions(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
-    from functools import reduce
-
-    frames = [spark.read.schema(schema).parquet(p) for p in paths]
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-MANIFEST_SCHEMA = StructType.fromJson({
-    "type": "struct",
-    "fields": [
-        {"name": "run_id", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "_version", "type": "integer", "nullable": True, "metadata": {}},
-    ],
-})
+    base = f"{root}/{table}/data"
+    rows = spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{f}" for f in folders])
+    return rows.select(*schema.fieldNames())
+
+
+def compact_runs(spark: SparkSession, root: str, table: str, schema: StructType, file_bytes: int = FILE_BYTES) -> list[str]:
+    """Rewrite the runs that lie in more files than their size needs, all as one
+    landing; returns their IDs. Large runs keep several files."""
+    wanted = []
+    for run_id, folder in manifest(spark, root, table).collect():
+        fs, path = _fs(spark, f"{root}/{table}/data/{folder}")
+        size = fs.getContentSummary(path)
+        files = -(-size.getLength() // file_bytes)
+        if size.getFileCount() > files:
+            wanted.append((run_id, files))
+    if wanted:
+        run_ids = [run_id for run_id, _ in wanted]
+        files = spark.createDataFrame(wanted, "run_id string, _files long")
+        rows = read_runs(spark, root, table, schema, run_ids)
+        part = F.pmod(F.xxhash64(*[c for c in rows.columns if c != "run_id"]), F.col("_files"))
+        rows = rows.join(F.broadcast(files), "run_id").repartition("run_id", part).drop("_files")
+        write_runs(rows, root, table, run_ids)
+    return [run_id for run_id, _ in wanted]
