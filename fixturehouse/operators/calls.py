@@ -7,7 +7,8 @@ with the highest attempt number, decides the outcome:
 
 ==========  ===============================================
 ``ok``      status 200 and the body parses as JSON
-``unknown`` status 200 and the body does not parse
+``unknown`` status 200 and the body does not parse, or the
+            lookup itself broke off (``BROKEN_OFF``)
 ``429``     throttled
 ``404``     not found
 ``5xx``     any status from 500 to 599
@@ -26,8 +27,8 @@ from fixturehouse.functions.json import parse
 
 REQUEST_KEY = ["entity_type", "run_id", "batch_id", "sub_no"]
 
-# How the fault of a lookup begins that broke off for another reason than the network.
-UNEXPECTED = "unexpected "
+# Status of a lookup that broke off for another reason than the network; no server sends it.
+BROKEN_OFF = -1
 
 
 def final_attempts(calls: DataFrame) -> DataFrame:
@@ -57,13 +58,12 @@ def classify(final: DataFrame) -> DataFrame:
     status = F.col("status")
     outcome = (
         F.when((status == 200) & F.col("parsed").isNotNull(), F.lit("ok"))
-        .when(status == 200, F.lit("unknown"))
+        .when(status.isin(200, BROKEN_OFF), F.lit("unknown"))
         .when(status == 429, F.lit("429"))
         .when(status == 404, F.lit("404"))
         .when(status.between(500, 599), F.lit("5xx"))
         .when(status.isNotNull(), status.cast("string"))
         .when(F.col("fault").startswith("timeout"), F.lit("timeout"))
-        .when(F.col("fault").startswith(UNEXPECTED), F.lit("unknown"))
         .otherwise(F.lit("network"))
     )
     docs = F.try_variant_get(F.col("parsed"), "$", "array<variant>")

@@ -101,6 +101,28 @@ def quality_gate(markets: DataFrame, events: DataFrame, links: DataFrame, series
     return out.select("check_name", F.col("violations").cast("long"), (F.col("violations") == 0).alias("passed"))
 
 
+def offending_keys(markets: DataFrame, events: DataFrame, links: DataFrame, series: DataFrame) -> DataFrame:
+    """(check_name, key_value) of every row that a check of :func:`quality_gate` counts;
+    a missing key is NULL. Empty tables have no keys to name."""
+    dups = duplicate_key_report({
+        "series": (series, ["series_id"]),
+        "events": (events, ["event_id"]),
+        "event_series": (links, ["event_id", "series_id"]),
+        "markets": (markets, ["condition_id"]),
+    })
+    orphans = orphan_report(markets, events, links, series)
+    market = F.col("table_name") == "markets"
+    none = F.lit(None).cast("string").alias("key_value")
+    return _union([df.select(F.lit(name).alias("check_name"), key) for name, df, key in (
+        ("null_event_id", events.where(F.col("event_id").isNull()), none),
+        ("null_condition_id", markets.where(F.col("condition_id").isNull()), none),
+        ("duplicate_keys", dups, F.concat_ws("|", "table_name", "key_value").alias("key_value")),
+        ("orphan_markets", orphans.where(market), "key_value"),
+        ("orphan_links", orphans.where(~market).select("key_value").distinct(), "key_value"),
+        ("multi_primary_events", multi_primary_events(links), F.col("event_id").alias("key_value")),
+    )])
+
+
 def mart_keys_unique(df: DataFrame, key: str) -> bool:
     """True when ``key`` is non-NULL and unique in ``df``."""
     bad = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) | F.col(key).isNull())

@@ -216,13 +216,34 @@ def run_duration_drift(ledger: DataFrame, raw_events: DataFrame) -> DataFrame:
         "run_id", "duration_s", "events", "prev_events", (F.col("events") - F.col("prev_events")).alias("events_delta"))
 
 
-def fallback_markets(overlay_details: DataFrame, outcomes: DataFrame) -> DataFrame:
+def fetch_results(event_ids: DataFrame, raw_events: DataFrame, fetch_errors: DataFrame, overlay_details: DataFrame) -> DataFrame:
+    """How every requested event and every market found in the answers came out of a fetch.
+
+    An event that any request returned has landed; otherwise its error tells why not.
+    A market that the detail pass lacks is kept as a fallback. ``volume24hr`` is that
+    of the last batch with the market.
+    """
+    keys = ["run_id", "entity_id"]
+    asked = event_ids.select("run_id", F.col("event_id").alias("entity_id")).distinct()
+    landed = raw_events.select("run_id", F.col("event_id").alias("entity_id"), F.lit("landed").alias("_landed"))
+    errors = fetch_errors.where(F.col("entity_type") == "event").select(*keys, "error_type")
+    events = asked.join(landed, keys, "left").join(errors, keys, "left").select(
+        "run_id", F.lit("event").alias("entity_type"), "entity_id", F.coalesce("_landed", "error_type").alias("result"),
+        F.lit(None).cast("decimal(20,6)").alias("volume24hr"))
+    markets = overlay_details.groupBy("run_id", F.col("market_id").alias("entity_id")).agg(
+        F.max_by(F.struct("matched", "volume24hr"), "batch_id").alias("last"))
+    return events.unionByName(markets.select(
+        "run_id", F.lit("market").alias("entity_type"), "entity_id",
+        F.when(F.col("last.matched"), "landed").otherwise("fallback").alias("result"), "last.volume24hr"))
+
+
+def fallback_markets(ledger: DataFrame, overlay_details: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Market rows without detail and failed detail calls of every run of the ledger."""
     rows = overlay_details.groupBy("run_id").agg(
         F.count_if(~F.col("matched")).alias("fallbacks"), F.count(F.lit(1)).alias("market_rows"))
     failed = outcomes.where((F.col("entity_type") == "market") & (F.col("outcome") != "ok")).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("failed_detail_calls"))
-    runs = rows.select("run_id").unionByName(failed.select("run_id")).distinct()
-    return runs.join(rows, "run_id", "left").join(failed, "run_id", "left").select(
+    return ledger.select("run_id").join(rows, "run_id", "left").join(failed, "run_id", "left").select(
         "run_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("fallbacks", "market_rows",
                                                                            "failed_detail_calls")])
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturehouse import session, storage
-from fixturehouse.operators import marts, merge, quality
+from fixturehouse.operators import marts, merge, quality, reports
 from fixturehouse.plans import runs as runs_plan
 from fixturehouse.plans import silver as silver_plan
 from fixturehouse.plans.bronze import Bronze
@@ -234,7 +234,8 @@ class Warehouse:
         if last is None or min(run_ids) <= last:
             return self.refresh_silver().where(F.col("run_id").isin(run_ids))
         held: list = []
-        s = Silver(StoredBronze(self, run_ids), hold=held)
+        b = StoredBronze(self, run_ids)
+        s = Silver(b, b.ledger.where(F.col("run_id").isin(run_ids)), held)
         held.append(s.link_rows.persist(StorageLevel.MEMORY_AND_DISK))
         known = {table: self.silver(table) for table in SILVER_SCHEMAS}
         for table, batch, keys, updates in (
@@ -286,10 +287,11 @@ class Warehouse:
         """Rebuild both marts if the gate passes; otherwise raise GateFailed."""
         checks = self.gate().collect()
         blocking = [r for r in checks if not r["passed"] and r["check_name"] not in NON_BLOCKING]
+        m, e, ln, se = (self.silver(t) for t in ("markets", "events", "event_series", "series"))
         if blocking:
+            keys = storage.write(quality.offending_keys(m, e, ln, se), self.root, "gold/gate_offenders")
             raise GateFailed("quality gate failed: " + ", ".join(
-                f"{r['check_name']}={r['violations']}" for r in blocking))
-        m, e, ln, se = (self.silver(t) for t in ("markets", "events", "event_series", "series"))
+                f"{r['check_name']}={r['violations']}" for r in blocking) + f"; offending keys in {keys}")
         counts = []
         for name, df, key in (("market_enriched", marts.market_enriched(m, e, ln, se), "condition_id"),
                               ("event_summary", marts.event_summary(m, e, ln, se), "event_id")):
@@ -311,19 +313,29 @@ class Warehouse:
         """Look up the events of each run's ID list, then their markets, and land both.
 
         ``transport`` does the requests and ``options`` are those of
-        :func:`lookup.lookup`. Every attempt is captured before anything is derived
+        :func:`lookup.lookup`; a :class:`~fixturehouse.sources.replay.Replay` answers
+        from earlier captures instead. Every attempt is captured before anything is derived
         from it. Failed requests become fetch errors; none stops the job.
         """
+        def ask(requests: DataFrame, endpoint: str) -> DataFrame:
+            if hasattr(transport, "lookup"):
+                return transport.lookup(requests, endpoint)
+            return lookup.lookup(requests, transport, endpoint, **options)
+
         lines = id_lines.where(F.col("run_id").isin(run_ids))
         requests = lookup.event_requests(batch_event_ids(read_event_ids(lines)))
-        events = lookup.capture(lookup.lookup(requests, transport, captures.EVENT_ENDPOINT, **options),
-                                self.root, "captures/event_calls")
+        events = lookup.capture(ask(requests, captures.EVENT_ENDPOINT), self.root, "captures/event_calls")
         answered = Bronze(ledger, lines, captures.unify_calls(events, events.limit(0)))
         requests = lookup.market_requests(answered.nested_markets)
-        markets = lookup.capture(lookup.lookup(requests, transport, captures.MARKET_ENDPOINT, **options),
-                                 self.root, "captures/market_calls")
+        markets = lookup.capture(ask(requests, captures.MARKET_ENDPOINT), self.root, "captures/market_calls")
         return self.land(ledger, lines, captures.unify_calls(events, markets), run_ids)
 
+    def fetched(self, id_lines: DataFrame) -> DataFrame:
+        """What the last :meth:`fetch` brought for every requested event and found market."""
+        calls = captures.unify_calls(*[storage.read(self.spark, self.root, f"captures/{t}") for t in ("event_calls", "market_calls")])
+        return reports.fetch_results(read_event_ids(id_lines), self.bronze("raw_events"), self.bronze("fetch_errors"),
+                                     Bronze(self.ledger(), id_lines, calls).overlay_details)
+
     # whole job -------------------------------------------------------------------
     def run_all(self, ledger: DataFrame, id_lines: DataFrame, calls: DataFrame,
                 now: datetime | None = None) -> DataFrame:

@@ -45,7 +45,7 @@ def open_run(spark: SparkSession, ledger: DataFrame, now: datetime | None = None
     added = chosen.where(~F.col("resumed")).select(
         "run_id", F.lit(now).cast("timestamp").alias("started_at"),
         F.lit(None).cast("timestamp").alias("completed_at"), F.lit("running").alias("status"))
-    return ledger.select("run_id", "started_at", "completed_at", "status").unionByName(added), chosen
+    return ledger.unionByName(added, allowMissingColumns=True), chosen
 
 
 def run_counters(bronze: Bronze) -> DataFrame:

@@ -55,7 +55,8 @@ class Silver:
         parsed = getattr(self.bronze, f"{table}_v", None)
         return parsed if parsed is not None else getattr(self.bronze, table)
 
-    def _in_runs(self, df: DataFrame) -> DataFrame:
+    def in_runs(self, df: DataFrame) -> DataFrame:
+        """The rows of runs that merge into silver."""
         return df.join(self.runs, "run_id", "left_semi")
 
     # typing -----------------------------------------------------------------
@@ -117,11 +118,11 @@ class Silver:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return self._in_runs(out)
+        return self.in_runs(out)
 
     # state ------------------------------------------------------------------
     def _fold(self, rows: DataFrame, keys: list[str], columns: list[str], updates: list[str]) -> DataFrame:
-        return merge.fold_history(self._in_runs(rows).select("run_id", *columns), keys, "run_id", updates,
+        return merge.fold_history(self.in_runs(rows).select("run_id", *columns), keys, "run_id", updates,
                                   first="_first_run")
 
     @cached_property
@@ -162,15 +163,16 @@ class Silver:
 
         Inserted keys per run come from the fold's first-run column; every
         other good row of a run updates an existing key. Keys that ``known``
-        tables (by name) hold were inserted before these runs.
+        tables (by name) hold were inserted before these runs. Runs that landed
+        nothing have zeros.
         """
 
         def tally(name: str, candidates: DataFrame, good: DataFrame, folded: DataFrame) -> list[DataFrame]:
             if known:
                 folded = folded.join(known[name], KEYS[name], "left_anti")
             return [
-                self._in_runs(candidates).select("run_id", F.lit(name).alias("table_name"), F.lit(0).alias("k")),
-                self._in_runs(good).select("run_id", F.lit(name).alias("table_name"), F.lit(1).alias("k")),
+                self.in_runs(candidates).select("run_id", F.lit(name).alias("table_name"), F.lit(0).alias("k")),
+                self.in_runs(good).select("run_id", F.lit(name).alias("table_name"), F.lit(1).alias("k")),
                 folded.select(F.col("_first_run").alias("run_id"), F.lit(name).alias("table_name"),
                               F.lit(2).alias("k")),
             ]
@@ -191,7 +193,9 @@ class Silver:
             F.count_if(F.col("k") == 1).alias("rows_good"),
             F.count_if(F.col("k") == 2).alias("rows_inserted"),
         )
-        return g.where(F.col("rows_in") > 0).select(
+        every = self.runs.select("run_id", F.explode(F.array(*[F.lit(name) for name in KEYS])).alias("table_name"))
+        g = every.join(g, ["run_id", "table_name"], "left").fillna(0)
+        return g.select(
             "run_id", "table_name", F.col("rows_in").cast("long"),
             (F.col("rows_in") - F.col("rows_good")).cast("long").alias("rows_quarantined"),
             F.col("rows_inserted").cast("long"),

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixturehouse import storage
-from fixturehouse.operators.calls import UNEXPECTED
+from fixturehouse.operators.calls import BROKEN_OFF
 from fixturehouse.operators.ranking import cut_batches
 from fixturehouse.sources.id_lists import BATCH_SIZE
 
@@ -80,14 +80,14 @@ def lookup(batches: DataFrame, transport: Transport, endpoint: str, partitions:
                     except (ConnectionError, OSError) as exc:
                         fault = f"{type(exc).__name__}: {exc}"
                     except Exception as exc:  # recorded as an unknown failure; the job goes on
-                        fault = f"{UNEXPECTED}{type(exc).__name__}: {exc}"
+                        status, fault = BROKEN_OFF, f"unexpected {type(exc).__name__}: {exc}"
                     out.append({
                         "call_id": _call_id(endpoint, row.run_id, row.batch_id, row.sub_no, n, at.isoformat()),
                         "run_id": row.run_id, "batch_id": row.batch_id, "sub_no": row.sub_no, "attempt": n,
                         "requested": ids, "called_at": at, "status": status, "fault": fault,
                         "retry_after": retry_after, "body": body,
                     })
-                    if not _retryable(status) or (fault or "").startswith(UNEXPECTED) or n == max_retries:
+                    if not _retryable(status) or n == max_retries:
                         break
                     sleep(_wait(status, retry_after, n))
             frame_out = pd.DataFrame(out, columns=[c.split()[0] for c in CALL_SCHEMA.split(", ")])

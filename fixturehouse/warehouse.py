@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from fixturehouse import session, storage
 from fixturehouse.operators import calls as calls_op
-from fixturehouse.operators import marts, quality, reports
+from fixturehouse.operators import history, marts, quality, reports
 from fixturehouse.plans import runs as runs_plan
 from fixturehouse.plans.bronze import Bronze
 from fixturehouse.plans.gold import Gold
 from fixturehouse.plans.jobs import Warehouse, scratch_warehouse
 from fixturehouse.plans.silver import Silver
 from fixturehouse.sources import captures
+from fixturehouse.sources.replay import Replay
 
 # Events of silver that ended before this instant are retired by the cascade.
 RETIRE_BEFORE = "2026-09-01T00:00:00Z"
@@ -99,6 +100,11 @@ def distinct_embedded_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest.distinct_series(Layers(spark, data_dir).bronze.series_copies)
 
 
+def series_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series whose title or volumes differ between the copies embedded in one run."""
+    return history.series_drift(Layers(spark, data_dir).bronze.series_copies)
+
+
 def explode_nested_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markets nested in each final event batch, tagged with their parent."""
     n = Layers(spark, data_dir).bronze.nested_markets
@@ -171,6 +177,17 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return final.select("run_id", "started_at", "status", *runs_plan.COUNTERS)
 
 
+def two_pass_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch job for every run of the ledger, rehearsed against what was captured:
+    events, then their markets, landed in a new warehouse. Per requested event and
+    found market: what came of it."""
+    b = Layers(spark, data_dir).bronze
+    wh = scratch_warehouse(spark, "two-pass-fetch")
+    run_ids = sorted(r[0] for r in b.ledger.select("run_id").collect())
+    wh.fetch(b.ledger, b.id_lines, Replay(b), run_ids)
+    return wh.fetched(b.id_lines)
+
+
 def bronze_retention(spark: SparkSession, data_dir: str, cut: str = RETAIN_FROM) -> DataFrame:
     """Retention job: land bronze, then hide whole runs started before ``cut``.
     Per bronze table: rows removed and rows left."""
@@ -181,7 +198,7 @@ def bronze_retention(spark: SparkSession, data_dir: str, cut: str = RETAIN_FROM)
 def fallback_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: market rows written without detail, and failed detail calls."""
     b = Layers(spark, data_dir).bronze
-    return reports.fallback_markets(b.overlay_details, b.outcomes)
+    return reports.fallback_markets(b.ledger, b.overlay_details, b.outcomes)
 
 
 def run_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,6 +460,22 @@ def event_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.event_concentration(event_summary(spark, data_dir))
 
 
+def event_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of an event's summary with the runs it held from and to, as a stored table."""
+    s = Layers(spark, data_dir).silver
+    rows = history.event_summary_history(s.in_runs(s.mergeable_markets), s.in_runs(s.typed_events),
+                                         s.in_runs(s.event_series_links), s.in_runs(s.typed_series))
+    wh = scratch_warehouse(spark, "event-summary-history")
+    storage.write(rows, wh.root, "gold/event_summary_history")
+    return wh.gold("event_summary_history")
+
+
+def closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's opening and closing price before kickoff, and the move between them."""
+    lay = Layers(spark, data_dir)
+    return history.closing_prices(reports.market_volume_history(lay.silver.typed_markets), lay.gold.market_enriched, lay.bronze.ledger)
+
+
 def series_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, markets and volumes per primary series title."""
     return reports.series_volume_rollup(event_summary(spark, data_dir))
@@ -499,6 +532,14 @@ def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_throughput(b.calls, b.counts_per_run(b.ledger))
 
 
+def run_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: duration, fetch counts, failure rate, and the silver and gold rows it left."""
+    lay = Layers(spark, data_dir)
+    b, s = lay.bronze, lay.silver
+    return history.run_health(b.ledger, runs_plan.run_counters(b), b.event_ids, s.in_runs(s.typed_series), s.in_runs(s.typed_events),
+                              s.in_runs(s.event_series_links), s.in_runs(s.mergeable_markets))
+
+
 def run_duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run duration and change in landed events against the previous run."""
     b = Layers(spark, data_dir).bronze

@@ -46,8 +46,9 @@ def test_gate_failure_keeps_gold(spark, tmp_path):
     wh.land(ledger.unionByName(ledger2), ids.unionByName(builders.id_lines(spark, run2, ["1", "2", "3"])),
             calls2, [run2])
     wh.refresh_silver()
-    with pytest.raises(GateFailed):
+    with pytest.raises(GateFailed, match="offending keys"):
         wh.publish_gold()
+    assert _rows(wh.gold("gate_offenders")) == [("multi_primary_events", "2")]
     assert _rows(wh.gold("event_summary")) == before
 
 
@@ -136,5 +137,15 @@ def test_resume_opens_a_run_only_when_none_is_open(spark):
     ledger, chosen = runs.open_run(spark, builders.ledger(spark), now)
     assert _rows(chosen) == [("2026-09-01T08:00:05Z", False)]
     assert {r.run_id: r.status for r in ledger.collect()} == {RUN: "completed", "2026-09-01T08:00:05Z": "running"}
+    counted = builders.ledger(spark).withColumn("events_fetched", F.lit(3))
+    assert {r.run_id: r.events_fetched for r in runs.open_run(spark, counted, now)[0].collect()} == {RUN: 3, "2026-09-01T08:00:05Z": None}
     again, chosen = runs.open_run(spark, ledger, now)
     assert _rows(chosen) == [("2026-09-01T08:00:05Z", True)] and again.count() == 2
+
+
+def test_a_captured_fault_is_never_taken_for_a_broken_lookup(spark):
+    from fixturehouse.operators.calls import BROKEN_OFF, call_outcomes
+
+    rows = [builders.event_call(1, RUN, 0, ["1"], None, status=None, fault="unexpected end of stream"),
+            builders.event_call(2, RUN, 1, ["1"], None, status=BROKEN_OFF, fault="unexpected KeyError")]
+    assert {r.batch_id: r.outcome for r in call_outcomes(builders.calls(spark, rows, [])).collect()} == {0: "network", 1: "unknown"}

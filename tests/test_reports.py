@@ -31,7 +31,7 @@ def test_only_a_fault_that_starts_with_timeout_is_one(spark):
     rows = [builders.event_call(i, RUN, i, ["1"], None, status=None, fault=f)
             for i, f in enumerate(["timeout after 30s", "Timeout", "reset", "unexpected KeyError: 1"])]
     got = calls_op.call_outcomes(builders.calls(spark, rows, []))
-    assert {r.batch_id: r.outcome for r in got.collect()} == {0: "timeout", 1: "network", 2: "network", 3: "unknown"}
+    assert {r.batch_id: r.outcome for r in got.collect()} == {0: "timeout", 1: "network", 2: "network", 3: "network"}
 
 
 def test_throughput_leaves_out_long_pauses(spark):
