@@ -79,14 +79,18 @@ class StreamDistinctSeries:
         self.spark = session.prepare(spark)
         self.root = root
 
-    def _current(self) -> DataFrame:
-        return storage.read(self.spark, self.root, "first_seen_series",
-                            self.spark.createDataFrame([], SERIES_SCHEMA).schema)
+    def _current(self, run_ids: list[str] | None = None) -> DataFrame:
+        return storage.read_runs(self.spark, self.root, "first_seen_series",
+                                 self.spark.createDataFrame([], SERIES_SCHEMA).schema, run_ids)
 
     def handle(self, updates: DataFrame, epoch_id: int) -> None:
-        rows = updates.select("run_id", "series_id", "first.title", "first.slug")
-        merged = merge.upsert(self._current(), rows, ["run_id", "series_id"], ["title", "slug"], check_unique=False)
-        storage.write(merged, self.root, "first_seen_series")
+        """Merge the changed series into their runs; other runs are neither read nor written."""
+        rows = updates.select("run_id", "series_id", "first.title", "first.slug").persist()
+        touched = sorted(r[0] for r in rows.select("run_id").distinct().collect())
+        if touched:
+            merged = merge.upsert(self._current(touched), rows, ["run_id", "series_id"], ["title", "slug"], check_unique=False)
+            storage.write_runs(merged, self.root, "first_seen_series", touched)
+        rows.unpersist()
 
     def run(self, event_path: str, market_path: str, checkpoint: str, max_files: int | None = None) -> None:
         agg = first_seen_series(series_copies_stream(call_stream(self.spark, event_path, market_path, max_files)))
