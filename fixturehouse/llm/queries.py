@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from fixturehouse.llm import (decontamination, jaccard_join, language_id, licens
                               quality_rules, repeated_passages, token_counts, web_archive)
 from fixturehouse.llm.batches import fold
 
-#: Pseudonyms are made with this secret unless the environment names another.
-SECRET = os.environ.get("PSEUDONYM_SECRET", "fixturehouse")
+#: Pseudonyms can be undone with their secret. Without one in the environment, it is
+#: new in every process, so only the results of one process stay linked.
+SECRET = os.environ.get("PSEUDONYM_SECRET") or secrets.token_hex(32)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
