@@ -24,8 +24,9 @@ from fixturehouse.llm.word_hashes import mix, sequences, word_hashes
 #: Counters that estimate how common n-grams are. They only order n-grams, so
 #: collisions cost time and never a result.
 COUNTERS = 1 << 17
-#: Counts of n-grams by their first bits, from which the suffix filter tells how many two sets can share.
-BINS = 64
+#: Bits of the sketch that the suffix filter compares. Every n-gram of a set flips one, so
+#: two sketches never differ in more bits than their sets do in n-grams.
+SKETCH = 4096
 #: Pivots that a node is compared with in each round, before all remaining pairs of
 #: different components are compared. The first round joins most copies; the second
 #: gives those around the threshold more chances to meet a similar one.
@@ -53,6 +54,12 @@ def node_of(grams: np.ndarray) -> int:
     return xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
+def sketch_of(grams: np.ndarray) -> np.ndarray:
+    """SKETCH bits as 64-bit numbers: which ones an odd number of n-grams fall on."""
+    odd = np.bincount((grams % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def prefix_size(size: int, percent: int) -> int:
     """How many of a set's first n-grams must be looked at to share one with every similar set."""
     return size - -(-percent * size // 100) + 1 if size else 0
@@ -64,7 +71,7 @@ def most_apart(sizes: Column, percent: int) -> Column:
 
 
 def describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(key, node, size, bins, prefix) of every document."""
+    """(key, node, size, sketch, prefix) of every document."""
     def count(batch):
         total = np.zeros(COUNTERS)
         for part in slices([batch], 0):
@@ -81,11 +88,10 @@ def describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
         for s in sets:
             rare = np.lexsort((s, common[(s % np.uint64(COUNTERS)).astype(np.int64)]))[:prefix_size(len(s), percent)]
             prefixes.append(s[rare].view(np.int64))
-        bins = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=BINS).astype(np.int32) for s in sets]
-        return [keys, list(map(node_of, sets)), list(map(len, sets)), bins, prefixes]
+        return [keys, list(map(node_of, sets)), list(map(len, sets)), list(map(sketch_of, sets)), prefixes]
 
     kind = docs.schema["key"].dataType.simpleString()
-    return stored(map_texts(docs, ["key", "text"], run, f"key {kind}, node long, size long, bins array<int>, prefix array<long>"))
+    return stored(map_texts(docs, ["key", "text"], run, f"key {kind}, node long, size long, sketch array<long>, prefix array<long>"))
 
 
 def shared_grams(sets: DataFrame) -> DataFrame:
@@ -112,9 +118,9 @@ def pivot_pairs(grams: DataFrame, pivots: int, percent: int) -> DataFrame:
             .groupBy("a", "turn").agg(F.max_by("b", F.struct("n", "b")).alias("b")).select("a", "b").distinct())
 
 
-def bins_apart(x: str, y: str) -> Column:
+def bits_apart(x: str, y: str) -> Column:
     """The least number of n-grams that one of two sets has and the other lacks."""
-    return F.expr(f"aggregate(zip_with({x}, {y}, (p, q) -> abs(p - q)), 0, (s, d) -> s + d)")
+    return F.expr(f"aggregate(zip_with({x}, {y}, (p, q) -> bit_count(p ^ q)), 0, (s, d) -> s + d)")
 
 
 def remaining_pairs(grams: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -122,7 +128,7 @@ def remaining_pairs(grams: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     and pass the length, positional and suffix filters."""
     group = Window.partitionBy("gram")
     open_ = (grams.withColumn("several", F.min("component").over(group) < F.max("component").over(group)).filter("several")
-             .join(nodes.select("node", "bins"), "node"))
+             .join(nodes.select("node", "sketch"), "node"))
     x, y = open_.alias("x"), open_.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
     rest = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
@@ -130,16 +136,16 @@ def remaining_pairs(grams: DataFrame, nodes: DataFrame, percent: int) -> DataFra
                    & (F.col("x.component") != F.col("y.component"))
                    & (percent * F.greatest("x.size", "y.size") <= 100 * F.least("x.size", "y.size"))
                    & (sizes - 2 * rest <= most_apart(sizes, percent))
-                   & (bins_apart("x.bins", "y.bins") <= most_apart(sizes, percent)))
+                   & (bits_apart("x.sketch", "y.sketch") <= most_apart(sizes, percent)))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough. The suffix filter goes first: sets
-    whose counts by hash range differ too much can't be similar."""
-    one = nodes.select(F.col("node").alias("a"), F.col("key").alias("key_a"), F.col("size").alias("size_a"), F.col("bins").alias("bins_a"))
-    two = nodes.select(F.col("node").alias("b"), F.col("key").alias("key_b"), F.col("size").alias("size_b"), F.col("bins").alias("bins_b"))
-    near = stored(pairs.join(one, "a").join(two, "b").filter(bins_apart("bins_a", "bins_b") <= most_apart(F.col("size_a") + F.col("size_b"), percent))
+    whose sketches differ too much can't be similar."""
+    one = nodes.select(F.col("node").alias("a"), F.col("key").alias("key_a"), F.col("size").alias("size_a"), F.col("sketch").alias("sketch_a"))
+    two = nodes.select(F.col("node").alias("b"), F.col("key").alias("key_b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
+    near = stored(pairs.join(one, "a").join(two, "b").filter(bits_apart("sketch_a", "sketch_b") <= most_apart(F.col("size_a") + F.col("size_b"), percent))
                   .select("a", "b", "key_a", "key_b"))
     ends = near.select(F.col("a").alias("node"), F.col("key_a").alias("key")).union(near.select("b", "key_b")).distinct()
     texts = stored(chosen_rows(docs, "key", ends, BROADCAST_ROWS).select("node", "text"))
@@ -175,7 +181,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "d
     key are documents of their own; null keys are never the smallest."""
     docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     sets = describe(docs, n, percent)
-    nodes = stored(sets.filter("size > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("bins").alias("bins")))
+    nodes = stored(sets.filter("size > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     grams = shared_grams(sets)
     labels = nodes.select("node", F.col("node").alias("component")).limit(0)
     links = None
