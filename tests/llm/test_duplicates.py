@@ -1,11 +1,13 @@
 """Repeated passages, similar documents and benchmark leaks against brute force."""
 
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixturehouse.llm.components import components
-from fixturehouse.llm.decontamination import contaminated
+from fixturehouse.llm.decontamination import contaminated, item_shingles
 from fixturehouse.llm.jaccard_join import similar_groups
 from fixturehouse.llm.repeated_passages import without_repeats
 
@@ -63,5 +65,24 @@ def test_benchmark_items_are_found(spark, words):
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_with_a_common_opening(spark, words):
+    """Many items open alike, as exam questions do; each is found only where it stands."""
+    rng = random.Random(3)
+    opening = words[:9]
+    items = [(i, opening + rng.choices(words, k=rng.randint(2, 40))) for i in range(60)] + [(60, opening), (None, words[50:70])]
+    docs = [(i, opening + rng.choices(words, k=50) + (items[i][1] if i % 3 else items[i][1][:-rng.randint(1, 9)])) for i in range(62)]
+
+    def shingles(w, n):
+        return {tuple(w[i:i + n]) for i in range(len(w) - n + 1)}
+
+    want = {(d, i) for d, w in docs for i, x in items
+            if len(shingles(w, 5) & shingles(x, 5)) >= 0.8 * len(shingles(x, 5))}
+    rows = [spark.createDataFrame([(k, " ".join(w)) for k, w in t], f"{name} long, text string").withColumn("hash", F.lit("other"))
+            for t, name in ((docs, "doc_id"), (items, "item_id"))]
+    assert {(r.doc_id, r.item_id) for r in contaminated(*rows).collect()} == want
+    sketch = item_shingles(rows[1], "item_id", "text", 5, 0.8).filter("in_sketch AND n_shingles > 12")
+    assert not sketch.filter(F.col("shingle") == " ".join(opening[:5])).count()
+
+
 def test_empty_tables(nothing):
     assert without_repeats(nothing).count() == similar_groups(nothing).count() == 0
