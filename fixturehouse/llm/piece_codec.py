@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import heapq
 import re
+from functools import lru_cache
+from sys import getsizeof
 
 import ahocorasick
 import sentencepiece
@@ -16,8 +18,12 @@ from pyspark.sql import DataFrame
 from fixturehouse.llm.batches import map_texts
 
 SPACE = "▁"
-#: Words that one worker remembers; then it starts afresh.
-MEMORY = 300_000
+#: Bytes of encoded words that one worker remembers; then it starts afresh.
+MEMORY = 64 << 20
+#: Longer words, such as paragraphs without spaces, hardly come again and aren't remembered.
+LONGEST = 64
+#: What an entry of a dict takes, its share of free places included.
+ENTRY = 150
 NEVER = float("-inf")
 
 
@@ -63,6 +69,7 @@ class Codec:
             self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in valid), "")
         self.matches.make_automaton()
         self.known: dict[str, tuple[int, str, str]] = {}
+        self.held = 0
 
     def merge(self, text: str) -> list[str]:
         """Plain merging: the best-scored pair first, of equal ones the leftmost."""
@@ -135,10 +142,15 @@ class Codec:
     def look_up(self, word: str) -> tuple[int, str, str]:
         """(number of ids, ids joined by commas, decoded text) of one word."""
         if (found := self.known.get(word)) is None:
-            if len(self.known) > MEMORY:
-                self.known.clear()
             ids = self.encode_word(word)
-            found = self.known[word] = len(ids), ",".join(map(str, ids)), self.decode_word(ids)
+            found = len(ids), ",".join(map(str, ids)), self.decode_word(ids)
+            if len(word) <= LONGEST:
+                size = sum(map(getsizeof, (word, found, *found))) + ENTRY
+                if self.held + size > MEMORY:
+                    self.known.clear()
+                    self.held = 0
+                self.known[word] = found
+                self.held += size
         return found
 
     def words_of(self, text: str) -> list[str]:
@@ -151,6 +163,12 @@ class Codec:
         return self.decode_word(ids)[1:]
 
 
+@lru_cache(maxsize=1)
+def codec_of(model: bytes) -> Codec:
+    """The codec of a model, made once in each worker and shared by its tasks."""
+    return Codec(model)
+
+
 def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: key, ``n_tokens``, ``ids`` (joined by commas)
     and ``decoded``, the text that the ids stand for.
@@ -159,14 +177,12 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     tasks. No begin or end ids are added. A null text counts as empty."""
     with open(model, "rb") as file:
         source = file.read()
-    kind, codec = docs.schema[key].dataType.simpleString(), []
+    kind = docs.schema[key].dataType.simpleString()
 
     def encode(keys, texts):
-        if not codec:
-            codec.append(Codec(source))
-        rows = []
+        codec, rows = codec_of(source), []
         for t in texts:
-            words = [codec[0].look_up(w) for w in codec[0].words_of(t or "")]
+            words = [codec.look_up(w) for w in codec.words_of(t or "")]
             rows.append((sum(w[0] for w in words), ",".join([w[1] for w in words]), "".join([w[2] for w in words])[1:]))
         return [keys, *zip(*rows)]
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -13,8 +14,12 @@ from pyspark.sql import DataFrame
 
 from fixturehouse.llm.batches import map_texts
 
-#: Words whose count is remembered by one worker; then it starts afresh.
-MEMORY = 400_000
+#: Bytes of counted words that one worker remembers between slices; then it starts afresh.
+MEMORY = 64 << 20
+#: What a remembered word takes besides its letters.
+ENTRY = 180
+#: Longer words, such as paragraphs without spaces, are forgotten after their slice.
+LONGEST = 256
 
 
 def byte_letters() -> dict[int, str]:
@@ -43,6 +48,7 @@ class Counter:
         self.pieces = regex.compile(splits[0].replace(r"\s", r"\p{White_Space}"))
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
         self.known: dict[bytes, int] = {}
+        self.held = 0
 
     def merged(self, pieces: list[bytes]) -> np.ndarray:
         """How many symbols each piece ends with."""
@@ -84,12 +90,25 @@ class Counter:
         self.known.update(zip(words, (counts.astype(int) + extra).tolist()))
 
     def count(self, texts: list[bytes]) -> list[int]:
-        if len(self.known) > MEMORY:
-            self.known.clear()
         split = [t.split() for t in texts]
         if new := set().union(*split) - self.known.keys():
             self.learn(new)
-        return [sum(map(self.known.__getitem__, words)) for words in split]
+        counts = [sum(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > LONGEST:
+                del self.known[word]
+            else:
+                self.held += len(word) + ENTRY
+        if self.held > MEMORY:
+            self.known.clear()
+            self.held = 0
+        return counts
+
+
+@lru_cache(maxsize=1)
+def counter_of(source: str) -> Counter:
+    """The counter of a definition, made once in each worker and shared by its tasks."""
+    return Counter(source)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -101,13 +120,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, key: str =
     written out in a text count as one each."""
     with open(tokenizer, encoding="utf-8") as file:
         source = file.read()
-    kind, counter = docs.schema[key].dataType.simpleString(), []
+    kind = docs.schema[key].dataType.simpleString()
 
     def count(keys, texts):
-        if not counter:
-            counter.append(Counter(source))
         raw = [(t or "").encode() for t in texts]
-        tokens = counter[0].count(raw)
+        tokens = counter_of(source).count(raw)
         return [keys, [len(t) for t in raw], tokens, [n > limit for n in tokens]]
 
     return map_texts(docs, [key, text], count, f"`{key}` {kind}, n_bytes long, n_tokens long, over_limit boolean")

@@ -3,13 +3,14 @@
 import os
 import random
 import re
+import sys
 
 import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
 
-from fixturehouse.llm import token_counts
+from fixturehouse.llm import piece_codec, token_counts
 from fixturehouse.llm.language_id import identify
 from fixturehouse.llm.piece_codec import Codec, encode_pieces
 from fixturehouse.llm.pseudonyms import luhn_digit, permute, pseudonymise, replace_values
@@ -50,6 +51,24 @@ def test_token_counts_outlast_a_full_memory(monkeypatch):
     assert [counter.count([t]) for t in (first, second, first)] == [[4], [5], [4]]
 
 
+def test_memories_are_bounded_by_bytes(monkeypatch):
+    """Paragraphs without spaces are one word each, and new ones never end."""
+    rng = random.Random(4)
+    letters = [chr(c) for c in range(0x4E00, 0x5E00)]
+    texts = ["".join(rng.choices(letters, k=k)) for k in (400, 20) for _ in range(1500)]
+    monkeypatch.setattr(token_counts, "MEMORY", 100_000)
+    monkeypatch.setattr(piece_codec, "MEMORY", 100_000)
+    library = tokenizers.Tokenizer.from_file(BPE), sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    with open(BPE, encoding="utf-8") as first, open(PIECES, "rb") as second:
+        counter, codec = Counter(first.read()), Codec(second.read())
+    for text in texts:
+        assert counter.count([text.encode()]) == [len(library[0].encode(text, add_special_tokens=False).ids)]
+        assert sum(codec.look_up(w)[0] for w in codec.words_of(text)) == len(library[1].encode(text))
+        assert sum(sys.getsizeof(w) for w in counter.known) < 100_000
+        assert sum(sum(map(sys.getsizeof, (w, *v))) for w, v in codec.known.items()) < 100_000
+    assert counter.known and codec.known
+
+
 def test_pieces_equal_the_library(docs, corpus, odd_texts):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     with open(PIECES, "rb") as file:
