@@ -63,11 +63,15 @@ def event_fields(f: c.Fields) -> list[c.TypedField]:
     ]
 
 
-def market_fields(f: c.Fields) -> list[c.TypedField]:
+def condition_key(f: c.Fields) -> F.Column:
+    """A market's condition ID, or a key made of its own ID where that is missing."""
     cond = f.s("conditionId")
-    condition_id = F.when(cond.isNull() | (cond == ""), F.concat(F.lit("market_"), f.s("id"))).otherwise(cond)
+    return F.when(cond.isNull() | (cond == ""), F.concat(F.lit("market_"), f.s("id"))).otherwise(cond)
+
+
+def market_fields(f: c.Fields) -> list[c.TypedField]:
     return [
-        c.TypedField("condition_id", condition_id, F.lit(False), F.lit("conditionId"), F.lit(None)),
+        c.TypedField("condition_id", condition_key(f), F.lit(False), F.lit("conditionId"), F.lit(None)),
         c.text("market_id", f, "id"),
         c.text("event_id", f, "_event_id"),
         c.text("question", f, "question"),

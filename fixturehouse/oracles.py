@@ -17,6 +17,7 @@ SQL_FILES = {
     "latest_open_run": "plans/latest_open_run.sql",
     "events_not_returned": "plans/events_not_returned.sql",
     "id_list_hygiene": "operators/id_list_hygiene.sql",
+    "throttling_by_load": "operators/throttling_by_load.sql",
     "failing_runs": "operators/failing_runs.sql",
     "run_duration_drift": "plans/run_duration_drift.sql",
     "resume_open_run": "plans/resume_open_run.sql",

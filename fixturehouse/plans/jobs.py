@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixturehouse import session, storage
-from fixturehouse.operators import marts, merge, quality, reports
+from fixturehouse.operators import audits, marts, merge, quality, reports
 from fixturehouse.plans import runs as runs_plan
 from fixturehouse.plans import silver as silver_plan
 from fixturehouse.plans.bronze import Bronze
@@ -198,6 +198,40 @@ class Warehouse:
             ).select(F.lit(table).alias("table_name"), "rows_removed", "rows_left"))
         return quality._union(parts)
 
+    def withdraw(self, run_ids: list[str]) -> DataFrame:
+        """Take runs out of bronze and leave silver as if they had landed nothing.
+
+        Returns per table, marts included, the rows before and after, the keys that
+        are gone and the rows that changed. The marts are counted as the new silver
+        gives them; :meth:`publish_gold` then replaces them if the gate passes.
+        Withdrawing a run again changes nothing.
+        """
+        def layers() -> dict[str, tuple[DataFrame, list[str]]]:
+            m, e, ln, se = silver = [self.silver(t) for t in ("markets", "events", "event_series", "series")]
+            return {"series": (se, ["series_id"]), "events": (e, ["event_id"]), "event_series": (ln, ["event_id", "series_id"]),
+                    "markets": (m, ["condition_id"]), "market_enriched": (marts.market_enriched(*silver), ["condition_id"]),
+                    "event_summary": (marts.event_summary(*silver), ["event_id"])}
+
+        def counted(name: str, rows: DataFrame, *sums: F.Column) -> DataFrame:
+            return rows.agg(*[F.coalesce(s, F.lit(0)).cast("long").alias(c) for s, c in
+                              zip(sums, ("rows_before", "rows_after", "rows_removed", "rows_changed"))]).select(
+                F.lit(name).alias("table_name"), "*")
+
+        gone, every = F.count_if(F.col("run_id").isin(run_ids)), F.count(F.lit(1))
+        parts = [counted(t, self.bronze(t), every, every - gone, gone, F.lit(0)) for t in BRONZE_SCHEMAS]
+        before = layers()  # versions stay readable after new ones are written
+        for table in BRONZE_SCHEMAS:
+            storage.retire_runs(self.spark, self.root, f"bronze/{table}", run_ids)
+        self.refresh_silver()
+        for name, (new, keys) in layers().items():
+            old = before[name][0]
+            changes = audits.differences(old, new, keys).groupBy("change").count()
+            rows = reduce(DataFrame.union, [df.agg(every).select(F.lit(side), "*") for df, side in ((old, "before"), (new, "after"))]
+                          + [changes]).toDF("what", "n")
+            parts.append(counted(name, rows, *[F.sum(F.when(F.col("what") == what, F.col("n")))
+                                               for what in ("before", "after", "removed", "changed")]))
+        return quality._union(parts)
+
     # silver -----------------------------------------------------------------------
     def silver(self, table: str) -> DataFrame:
         if table in SILVER_RUN_SCHEMAS:

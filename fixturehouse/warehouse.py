@@ -9,6 +9,7 @@ tables are in :mod:`fixturehouse.plans.jobs`.
 
 from __future__ import annotations
 
+import warnings
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 
 from fixturehouse import session, storage
 from fixturehouse.operators import calls as calls_op
-from fixturehouse.operators import history, marts, quality, reports
+from fixturehouse.operators import audits, history, marts, quality, reports
 from fixturehouse.plans import runs as runs_plan
 from fixturehouse.plans.bronze import Bronze
 from fixturehouse.plans.gold import Gold
-from fixturehouse.plans.jobs import Warehouse, scratch_warehouse
+from fixturehouse.plans.jobs import GateFailed, Warehouse, scratch_warehouse
 from fixturehouse.plans.silver import Silver
 from fixturehouse.sources import captures
 from fixturehouse.sources.replay import Replay
@@ -29,6 +30,8 @@ from fixturehouse.sources.replay import Replay
 RETIRE_BEFORE = "2026-09-01T00:00:00Z"
 # Bronze snapshots of runs started before this instant are dropped by retention.
 RETAIN_FROM = "2026-10-01T00:00:00Z"
+# The run that the withdrawal takes out unless told otherwise.
+WITHDRAWN_RUN = "2026-09-04T06:00:00Z"
 
 MARKET_FROZEN = ["market_id", "event_id", "question", "slug", "end_date", "game_start_time", "neg_risk",
                  "outcomes", "outcome_prices", "clob_token_ids", "created_at"]
@@ -501,6 +504,64 @@ def volume24hr_quantiles_by_series(spark: SparkSession, data_dir: str) -> DataFr
     return reports.volume24hr_quantiles_by_series(market_enriched(spark, data_dir))
 
 
+# --- audits -----------------------------------------------------------------------------
+
+def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch error with the good lookups of its entity before and after it."""
+    b = Layers(spark, data_dir).bronze
+    return audits.dead_letter_recovery(b.fetch_errors, b.raw_events, b.overlay_details, b.ledger)
+
+
+def throttling_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of throttled calls by the number of other calls in the ten seconds before."""
+    return audits.throttling_by_load(Layers(spark, data_dir).bronze.calls)
+
+
+def daily_traded_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume traded per UTC day and series title, from the growth between landings."""
+    lay = Layers(spark, data_dir)
+    return audits.daily_traded_volume(reports.market_volume_history(lay.silver.typed_markets), lay.gold.market_enriched, lay.bronze.ledger)
+
+
+def stale_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market mart rows that the latest landing of their event no longer backs, and why."""
+    lay = Layers(spark, data_dir)
+    s = lay.silver
+    return audits.stale_mart_rows(lay.gold.market_enriched, lay.bronze.raw_events, lay.bronze.raw_markets_v,
+                                  s.in_runs(s.mergeable_markets).select("run_id", "condition_id"))
+
+
+def quality_gate_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that failed the quality gate after some run, with the runs that broke and mended them."""
+    lay = Layers(spark, data_dir)
+    s = lay.silver
+    return audits.gate_history(lay.bronze.ledger, s.in_runs(s.typed_series), s.in_runs(s.typed_events),
+                               s.in_runs(s.event_series_links), s.in_runs(s.mergeable_markets))
+
+
+def late_call_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose summary changes through calls captured after their run was completed."""
+    lay = Layers(spark, data_dir)
+    b = lay.bronze
+    published = Gold(Silver(Bronze(b.ledger, b.id_lines, audits.before_completion(b.calls, b.ledger)))).event_summary
+    sides = {"published": "before", "restated": "after"}
+    return audits.differences(published, lay.gold.event_summary, ["event_id"]).select(
+        "event_id", "change", "changed_columns", *[F.col(f"{s}.market_count").alias(f"{n}_market_count") for n, s in sides.items()],
+        *[F.col(f"{s}.total_volume24hr").alias(f"{n}_volume24hr") for n, s in sides.items()])
+
+
+def withdraw_run(spark: SparkSession, data_dir: str, run_id: str = WITHDRAWN_RUN) -> DataFrame:
+    """Take one run out of a stored warehouse; returns what that changed in every table."""
+    wh, _ = _landed(spark, data_dir, "withdraw-run")
+    wh.refresh_silver()
+    counts = wh.withdraw([run_id])
+    try:
+        wh.publish_gold()
+    except GateFailed as failed:  # the marts stay, and the offending keys are listed beside them
+        warnings.warn(str(failed), stacklevel=2)
+    return counts
+
+
 # --- run control ----------------------------------------------------------------------
 
 def latest_open_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -591,7 +652,6 @@ def stream_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming ingest that refreshes silver and the event mart after each
     micro-batch; returns the published event mart once the stream drains."""
-    from fixturehouse.plans.jobs import GateFailed
     from fixturehouse.streaming.ingest import StreamIngest
 
     b = Layers(spark, data_dir).bronze
