@@ -535,8 +535,13 @@ def quality_gate_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that failed the quality gate after some run, with the runs that broke and mended them."""
     lay = Layers(spark, data_dir)
     s = lay.silver
-    return audits.gate_history(lay.bronze.ledger, s.in_runs(s.typed_series), s.in_runs(s.typed_events),
-                               s.in_runs(s.event_series_links), s.in_runs(s.mergeable_markets))
+    wh = scratch_warehouse(spark, "gate-history")
+    # Each check needs keys alone, so the typed rows are derived once and only their keys kept.
+    for table, rows, columns in (("series", s.typed_series, ["series_id"]), ("events", s.typed_events, ["event_id"]),
+                                 ("links", s.event_series_links, ["event_id", "series_id", "is_primary"]),
+                                 ("markets", s.mergeable_markets, ["condition_id", "event_id"])):
+        storage.write(s.in_runs(rows).select("run_id", *columns), wh.root, f"keys/{table}")
+    return audits.gate_history(lay.bronze.ledger, *[storage.read(spark, wh.root, f"keys/{t}") for t in ("series", "events", "links", "markets")])
 
 
 def late_call_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
