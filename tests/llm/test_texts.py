@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from fixturehouse.llm import piece_codec, token_counts
+from fixturehouse.llm import piece_codec, token_counts, web_archive
 from fixturehouse.llm.language_id import identify
 from fixturehouse.llm.piece_codec import Codec, encode_pieces
 from fixturehouse.llm.pseudonyms import luhn_digit, permute, pseudonymise, replace_values
@@ -205,6 +205,24 @@ def test_archives_round_trip(spark):
     assert archive_round_trip(pages.limit(0)).count() == 0
 
 
+def test_archives_are_read_as_streams(spark, monkeypatch):
+    """Payloads hold what separates records, and runs are short, so that many are merged."""
+    monkeypatch.setattr(web_archive, "RUN_ROWS", 7)
+    rng = random.Random(4)
+    odd = ["\r\n", "\r", "\n", "WARC/1.1\r\n", "WARC/1.1", "WARC-Type: response\r\n", "é", "x" * 70_000, "\r\n\r\n", "W"]
+    rows = [(i, f"http://{rng.choice('abc')}.example/{rng.randint(0, 9)}", "".join(rng.choices(odd, k=rng.randint(0, 6)))) for i in range(300)]
+    rows += [(i, "http://a.example/same", "<p>not found</p>") for i in range(300, 500)]
+    first = {}
+    for i, _, html in rows:
+        first.setdefault(html, i)
+    want = [(i, len(html.encode()), "response" if first[html] == i else "revisit", None if first[html] == i else first[html]) for i, _, html in rows]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    got = archive_round_trip(pages).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in got) == want
+    places = [(r.url_key, r.captured_at, r.page_id) for r in got]
+    assert places == sorted(places)
+
+
 def test_runs_merge_in_order():
     rng = random.Random(1)
     runs = [sorted(((i, 0, "", "", None, "", url_key(f"http://h{rng.randint(0, 5)}.example/"), "t") for i in range(rng.randint(0, 9))),
