@@ -79,12 +79,12 @@ def one_level(states: DataFrame, edges: DataFrame) -> DataFrame:
         return F.when(condition, F.struct((F.col("at") + steps).alias("at"), F.lit(edits).alias("edits") if isinstance(edits, int) else edits.alias("edits")))
 
     fresh = (F.col("edits") == 0) & ~ended
-    moves = F.array_compact(F.array(
+    moves = F.array(
         state(ended | (char == this), 1, F.col("edits")),  # the same letter, or the end of the walk
         state(fresh & (char != this) & (this != END), 1, 1),  # another letter
         state(fresh, 0, 1),  # a letter more
-        state(fresh & (char == following) & (this != END), 2, 1)))  # a letter less
-    return joined.select("word", "side", "letters", F.concat("node", "char").alias("node"), "found", "onward", F.explode(moves).alias("m")).select(
+        state(fresh & (char == following) & (this != END), 2, 1))  # a letter less
+    return joined.select("word", "side", "letters", F.concat("node", "char").alias("node"), "found", "onward", F.explode(moves).alias("m")).filter("m IS NOT NULL").select(
         "word", "side", "letters", "node", "m.at", "m.edits", "found", "onward").filter(
         f"found IS NOT NULL OR edits = 0 OR getbit(onward, {bit('at + 1')}) = 1").drop("onward")
 
