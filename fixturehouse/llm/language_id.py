@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from fixturehouse.llm.batches import map_texts
 
-#: Sample bounds per language: documents, and characters taken of each and in all.
-SAMPLE_DOCS, DOC_CHARS, SAMPLE_CHARS = 200, 400, 24_000
-#: Bytes told apart, the most frequent in the samples; all others count as one.
+#: Bytes told apart in each language, the most frequent of its sample; all others count as one.
 SYMBOLS = 64
 #: Left out of every text: ASCII characters that are neither letters nor white space.
 IGNORED = bytes(b for b in range(128) if not chr(b).isalpha() and not chr(b).isspace())
@@ -71,19 +69,21 @@ class Parser:
 
     def __init__(self, samples: dict[str, str]):
         raw = {lang: np.frombuffer(plain(text), np.uint8) for lang, text in sorted(samples.items())}
-        counts = np.bincount(np.concatenate(list(raw.values())), minlength=256)
-        self.code = np.zeros(256, np.int64)
-        common = np.argsort(-counts, kind="stable")[:SYMBOLS - 1]
-        self.code[common] = np.arange(1, len(common) + 1)
-        self.langs = list(raw)
-        self.tables = [suffix_automaton(self.code[x], SYMBOLS).ravel() for x in raw.values()]
+        self.langs, self.codes, self.tables = list(raw), [], []
+        for sample in raw.values():
+            counts = np.bincount(sample, minlength=256)
+            common = np.argsort(-counts, kind="stable")[:min(SYMBOLS - 1, np.count_nonzero(counts))]
+            code = np.zeros(256, np.uint8)
+            code[common] = np.arange(1, len(common) + 1)
+            self.codes.append(code)
+            self.tables.append(suffix_automaton(code[sample], SYMBOLS).ravel())
         self.weight = np.array([math.log2(len(x) + 2) for x in raw.values()])
 
     def entropy(self, texts: list[str]) -> np.ndarray:
         """[text, language]: phrases times log of the sample length, per byte."""
         raw = [plain(t) for t in texts]
         sizes = np.array([len(t) for t in raw])
-        codes = self.code[np.frombuffer(b"".join(raw), np.uint8)]
+        joined = np.frombuffer(b"".join(raw), np.uint8)
         blocks = -(-sizes // BLOCK)
         owner = np.repeat(np.arange(len(raw)), blocks)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
@@ -95,9 +95,9 @@ class Parser:
         phrases = np.ones((len(self.tables), len(owner)), np.int32)
         for step in range(size[0] if len(size) else 0):
             live = int(np.searchsorted(-size, -step, side="left"))  # blocks longer than step
-            symbol = codes[start[:live] + step]
-            for k, table in enumerate(self.tables):
-                to = table[state[k, :live] * SYMBOLS + symbol]
+            byte = joined[start[:live] + step]
+            for k, (code, table) in enumerate(zip(self.codes, self.tables)):
+                to = table[state[k, :live] * SYMBOLS + code[byte]]
                 ended = to >> 31
                 phrases[k, :live] -= ended
                 state[k, :live] = to ^ ended
@@ -105,29 +105,34 @@ class Parser:
         return total * self.weight / np.maximum(sizes, 1)[:, None]
 
 
-def language_samples(labelled: DataFrame, key: str, text: str, lang: str) -> dict[str, str]:
-    """At most SAMPLE_CHARS characters for each language, from the labelled
-    documents that come first in the order of a hash of their key."""
+def language_samples(labelled: DataFrame, key: str, text: str, lang: str, sample_docs: int, excerpt_chars: int, sample_chars: int) -> dict[str, str]:
+    """At most ``sample_chars`` characters for each language, from the middle of the
+    labelled documents that come first in the order of a hash of their key."""
     text = F.col(text)
-    start = F.greatest(F.lit(1), F.floor((F.length(text) - DOC_CHARS) / 2).cast("int"))
+    start = F.greatest(F.lit(1), F.floor((F.length(text) - excerpt_chars) / 2).cast("int"))
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "part")
     rows = (labelled.filter(F.col(lang).isNotNull() & text.rlike(r"\p{L}"))
-            .select(F.col(lang).alias("lang"), F.col(key).alias("key"), F.substring(text, start, F.lit(DOC_CHARS)).alias("part"))
-            .withColumn("n", F.row_number().over(pick)).filter(F.col("n") <= SAMPLE_DOCS).collect())
+            .select(F.col(lang).alias("lang"), F.col(key).alias("key"), F.substring(text, start, F.lit(excerpt_chars)).alias("part"))
+            .withColumn("n", F.row_number().over(pick)).filter(F.col("n") <= sample_docs).collect())
     samples: dict[str, str] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["n"])):
-        samples[row["lang"]] = (samples.get(row["lang"], "") + row["part"] + "\n")[:SAMPLE_CHARS]
+        samples[row["lang"]] = (samples.get(row["lang"], "") + row["part"] + "\n")[:sample_chars]
     return samples
 
 
-def identify(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+def identify(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
+             sample_docs: int = 200, excerpt_chars: int = 400, sample_chars: int = 24_000) -> DataFrame:
     """One row per row of ``docs``: key, ``lang_pred`` and ``score`` (0 to 1, the
     share by which the winner needs fewer phrases than the runner-up).
 
     Languages are learnt from the text and language of ``labelled`` alone. A text
     that is null or has no letter is ``und`` with score 0, as is every text when
-    nothing is labelled. Ties go to the language first in the alphabet."""
-    samples, parser = language_samples(labelled, key, text, lang), []
+    nothing is labelled. Ties go to the language first in the alphabet.
+
+    What is learnt is bounded, since every worker holds it, at some 500 bytes a character:
+    per language ``sample_docs`` labelled documents, ``excerpt_chars`` characters of each and
+    ``sample_chars`` in all. Predictions read whole texts."""
+    samples, parser = language_samples(labelled, key, text, lang, sample_docs, excerpt_chars, sample_chars), []
     kind = docs.schema[key].dataType.simpleString()
 
     def predict(keys, texts):

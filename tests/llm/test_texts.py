@@ -193,6 +193,21 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify(docs, labelled.limit(0)).collect()} == {"und"}
 
 
+def test_languages_of_many_scripts(spark):
+    """Two made-up languages in each of ten scripts, told by texts that were not learnt."""
+    rng = random.Random(6)
+    scripts = {"latin": "a", "greek": "α", "cyrillic": "а", "hebrew": "א", "arabic": "ب", "hindi": "क", "thai": "ก", "hangul": "가", "kana": "あ", "han": "一"}
+    rows = []
+    for name, first in scripts.items():
+        for n in "12":
+            words = ["".join(chr(ord(first) + rng.randrange(20)) for _ in range(rng.randint(2, 6))) for _ in range(80)]
+            rows += [(f"{name}{n}", " ".join(rng.choices(words, k=60))) for _ in range(30)]
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
+    learnt = frame.filter("doc_id % 3 > 0")
+    got = {r.doc_id: r.lang_pred for r in identify(frame.filter("doc_id % 3 = 0"), learnt, sample_docs=15, sample_chars=6000).collect()}
+    assert len(got) == 200 and sum(rows[i][0] == lang for i, lang in got.items()) >= 196
+
+
 def test_archives_round_trip(spark):
     rows = [(5, "https://www.b.example/x?q=1", "<p>é\r\n\r\nWARC/1.1</p>"), (2, "http://a.example/", "<p>é\r\n\r\nWARC/1.1</p>"),
             (9, None, None), (7, "http://a.example/a b\n", ""), (None, "http://c.example", ""), (3, "http://[bad", "z" * 200_000)]
