@@ -7,6 +7,7 @@ from tests import builders
 
 COMBINED = [
     "quality_gate",
+    "daily_traded_volume",
 ]
 
 
