@@ -149,3 +149,11 @@ def test_a_captured_fault_is_never_taken_for_a_broken_lookup(spark):
     rows = [builders.event_call(1, RUN, 0, ["1"], None, status=None, fault="unexpected end of stream"),
             builders.event_call(2, RUN, 1, ["1"], None, status=BROKEN_OFF, fault="unexpected KeyError")]
     assert {r.batch_id: r.outcome for r in call_outcomes(builders.calls(spark, rows, [])).collect()} == {0: "network", 1: "unknown"}
+
+
+def test_counters_are_stored_while_runs_land(spark, tmp_path):
+    from fixturehouse import storage
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.land(*builders.worked_example(spark), [RUN], count=True)
+    assert _rows(storage.read(spark, wh.root, "_staging/counters")) == [(RUN, 3, 4, 2, 1, 0)]
