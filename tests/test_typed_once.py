@@ -8,6 +8,7 @@ from tests import builders
 COMBINED = [
     "quality_gate",
     "daily_traded_volume",
+    "late_call_restatement",
 ]
 
 
