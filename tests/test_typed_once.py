@@ -9,6 +9,7 @@ COMBINED = [
     "quality_gate",
     "daily_traded_volume",
     "late_call_restatement",
+    "frozen_field_drift",
 ]
 
 
