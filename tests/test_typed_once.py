@@ -10,6 +10,7 @@ COMBINED = [
     "daily_traded_volume",
     "late_call_restatement",
     "frozen_field_drift",
+    "volume24hr_quantiles_by_series",
 ]
 
 
