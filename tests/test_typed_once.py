@@ -11,6 +11,7 @@ COMBINED = [
     "late_call_restatement",
     "frozen_field_drift",
     "volume24hr_quantiles_by_series",
+    "run_health_history",
 ]
 
 
