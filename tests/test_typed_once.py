@@ -12,6 +12,7 @@ COMBINED = [
     "frozen_field_drift",
     "volume24hr_quantiles_by_series",
     "run_health_history",
+    "layer_counts",
 ]
 
 
