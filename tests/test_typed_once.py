@@ -13,6 +13,7 @@ COMBINED = [
     "volume24hr_quantiles_by_series",
     "run_health_history",
     "layer_counts",
+    "stale_mart_rows",
 ]
 
 
