@@ -14,6 +14,7 @@ COMBINED = [
     "run_health_history",
     "layer_counts",
     "stale_mart_rows",
+    "closing_prices",
 ]
 
 
