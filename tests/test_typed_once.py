@@ -15,6 +15,7 @@ COMBINED = [
     "layer_counts",
     "stale_mart_rows",
     "closing_prices",
+    "duplicate_key_report",
 ]
 
 
