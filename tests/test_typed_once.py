@@ -16,6 +16,7 @@ COMBINED = [
     "stale_mart_rows",
     "closing_prices",
     "duplicate_key_report",
+    "null_key_report",
 ]
 
 
