@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from fixturehouse.llm.batches import map_texts
 
 SPACE = "▁"
-#: Bytes of encoded words that one worker remembers; then it starts afresh.
+#: Bytes of encoded words that one worker remembers. At half of that, it forgets those not met since the last time.
 MEMORY = 64 << 20
+#: Borders between two pieces that one worker remembers; then it starts afresh.
+BORDERS = 1 << 17
 #: Longer words, such as paragraphs without spaces, hardly come again and aren't remembered.
 LONGEST = 64
-#: What an entry of a dict takes, its share of free places included.
-ENTRY = 150
+#: What an entry takes besides its characters: a place in a dict, free ones included, and the heads of its objects.
+ENTRY = 300
 NEVER = float("-inf")
 
 
@@ -43,10 +45,9 @@ class Codec:
         ids = range(pieces.get_piece_size())
         self.ids = {pieces.id_to_piece(i): i for i in ids
                     if not (pieces.is_control(i) or pieces.is_byte(i) or pieces.is_unknown(i))}
-        self.text = {i: p for p, i in self.ids.items()}
         self.score = {p: pieces.get_score(i) for p, i in self.ids.items()}
         self.byte = [pieces.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.of_byte = {i: b for b, i in enumerate(self.byte)}
+        self.raw = {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.byte)}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("pieces that go on past a space are not supported")
         self.words = next(w for w in map(re.compile, WORDS) if all(len(w.findall(p)) == 1 for p in self.ids))
@@ -69,7 +70,9 @@ class Codec:
             self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in valid), "")
         self.matches.make_automaton()
         self.known: dict[str, tuple[int, str, str]] = {}
+        self.older: dict[str, tuple[int, str, str]] = {}
         self.held = 0
+        self.borders: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
         """Plain merging: the best-scored pair first, of equal ones the leftmost."""
@@ -111,14 +114,21 @@ class Codec:
 
     def split(self, word: str) -> list[str]:
         """The pieces of one word, by backtracking."""
+        if word in self.heads:  # a whole piece that merging gives
+            return [word]
         longest = [1] * len(word)  # a letter without a piece stands alone
         for end, size in self.matches.iter(word):
             longest[end + 1 - size] = size
         failed, chosen, at = bytearray(len(word) + 1), [], 0
-        piece = word[:longest[0]]
+        piece, borders = word[:longest[0]], self.borders
         while True:
             end = at + len(piece)
-            if not failed[end] and (not chosen or self.compatible(chosen[-1], piece)):
+            fits = not failed[end]
+            if fits and chosen and (fits := borders.get(border := (chosen[-1], piece))) is None:
+                if len(borders) >= BORDERS:
+                    borders.clear()
+                fits = borders[border] = self.compatible(*border)
+            if fits:
                 chosen.append(piece)
                 at = end
                 if at == len(word):
@@ -133,22 +143,24 @@ class Codec:
     def encode_word(self, word: str) -> list[int]:
         # runs of spaces have pieces of equal score, where order decides: merged plainly
         pieces = self.merge(word) if word.startswith(SPACE * 2) else self.split(word)
-        return [i for p in pieces for i in ([self.ids[p]] if p in self.ids else [self.byte[b] for b in p.encode()])]
+        ids = list(map(self.ids.get, pieces))
+        if None in ids:  # letters without a piece are spelt out in bytes
+            return [i for p, known in zip(pieces, ids) for i in ([self.byte[b] for b in p.encode()] if known is None else [known])]
+        return ids
 
     def decode_word(self, ids: list[int]) -> str:
-        raw = b"".join(bytes([self.of_byte[i]]) if i in self.of_byte else self.text[i].encode() for i in ids)
-        return raw.decode("utf-8", "replace").replace(SPACE, " ")
+        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
 
     def look_up(self, word: str) -> tuple[int, str, str]:
         """(number of ids, ids joined by commas, decoded text) of one word."""
         if (found := self.known.get(word)) is None:
-            ids = self.encode_word(word)
-            found = len(ids), ",".join(map(str, ids)), self.decode_word(ids)
+            if (found := self.older.get(word)) is None:
+                ids = self.encode_word(word)
+                found = len(ids), ",".join(map(str, ids)), self.decode_word(ids)
             if len(word) <= LONGEST:
-                size = sum(map(getsizeof, (word, found, *found))) + ENTRY
-                if self.held + size > MEMORY:
-                    self.known.clear()
-                    self.held = 0
+                size = 2 * getsizeof(word) + len(found[1]) + ENTRY
+                if self.held + size > MEMORY // 2:
+                    self.older, self.known, self.held = self.known, {}, 0
                 self.known[word] = found
                 self.held += size
         return found
@@ -182,8 +194,8 @@ def encode_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     def encode(keys, texts):
         codec, rows = codec_of(source), []
         for t in texts:
-            words = [codec.look_up(w) for w in codec.words_of(t or "")]
-            rows.append((sum(w[0] for w in words), ",".join([w[1] for w in words]), "".join([w[2] for w in words])[1:]))
+            counts, ids, decoded = zip(*map(codec.look_up, codec.words_of(t))) if t else ((), (), ())
+            rows.append((sum(counts), ",".join(ids), "".join(decoded)[1:]))
         return [keys, *zip(*rows)]
 
     return map_texts(docs, [key, text], encode, f"`{key}` {kind}, n_tokens long, ids string, decoded string")

@@ -65,10 +65,22 @@ def test_memories_are_bounded_by_bytes(monkeypatch):
         assert counter.count([text.encode()]) == [len(library[0].encode(text, add_special_tokens=False).ids)]
         assert sum(codec.look_up(w)[0] for w in codec.words_of(text)) == len(library[1].encode(text))
         assert sum(sys.getsizeof(w) for w in counter.known) < 100_000
-        assert sum(sum(map(sys.getsizeof, (w, *v))) for w, v in codec.known.items()) < 100_000
+        assert sum(sum(map(sys.getsizeof, (w, *v))) for w, v in (*codec.known.items(), *codec.older.items())) < 100_000
     assert counter.known and codec.known
 
 
+def test_frequent_words_outlast_a_full_memory(monkeypatch):
+    monkeypatch.setattr(piece_codec, "MEMORY", 100_000)
+    with open(PIECES, "rb") as file:
+        codec = Codec(file.read())
+    encoded, encode = [], codec.encode_word
+    monkeypatch.setattr(codec, "encode_word", lambda word: encoded.append(word) or encode(word))
+    for i in range(2000):
+        codec.look_up("▁frequent")
+        codec.look_up(f"▁{i}")
+    assert len(encoded) == 2001
+
+
 def test_pieces_equal_the_library(docs, corpus, odd_texts):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     with open(PIECES, "rb") as file:
