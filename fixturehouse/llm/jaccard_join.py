@@ -123,12 +123,19 @@ def bits_apart(x: str, y: str) -> Column:
     return F.expr(f"aggregate(zip_with({x}, {y}, (p, q) -> bit_count(p ^ q)), 0, (s, d) -> s + d)")
 
 
+def folded(sketch: str) -> Column:
+    """A quarter of the bits, each the parity of four. A node's sketch goes along with each of
+    its n-grams, so it has to be short; the whole ones are compared once per pair."""
+    part = SKETCH // 64 // 4
+    return F.expr(f"transform(slice({sketch}, 1, {part}), (v, i) -> v ^ " + " ^ ".join(f"{sketch}[i + {k * part}]" for k in (1, 2, 3)) + ")")
+
+
 def remaining_pairs(grams: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """(a, b): all pairs of nodes of different components that share a prefix n-gram
     and pass the length, positional and suffix filters."""
     group = Window.partitionBy("gram")
     open_ = (grams.withColumn("several", F.min("component").over(group) < F.max("component").over(group)).filter("several")
-             .join(nodes.select("node", "sketch"), "node"))
+             .join(nodes.select("node", folded("sketch").alias("sketch")), "node"))
     x, y = open_.alias("x"), open_.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
     rest = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
