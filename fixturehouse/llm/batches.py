@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: A slice handed to Python code ends once its texts reach this many bytes.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Rows that pass between Spark and Python code at once: both sides hold all their texts.
+BATCH_ROWS = 1000
 #: Partial sums are added up in this many tasks before the driver adds the rest.
 SUMS = 8
 
@@ -61,9 +63,14 @@ def shared_folder(spark: SparkSession) -> str:
 def stored(frame: DataFrame) -> DataFrame:
     """The frame written once to the shared folder and read back, so that later
     steps neither repeat its work nor depend on the executors that did it."""
-    path = shared_folder(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark, setting = frame.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    path, rows = shared_folder(spark), spark.conf.get(setting)
+    spark.conf.set(setting, min(int(rows), BATCH_ROWS) if int(rows) > 0 else BATCH_ROWS)
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(setting, rows)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def fold(key: str):

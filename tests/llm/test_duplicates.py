@@ -3,12 +3,15 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fixturehouse.llm.batches import BATCH_ROWS, stored
 from fixturehouse.llm.components import components
 from fixturehouse.llm.decontamination import contaminated, item_shingles
-from fixturehouse.llm.jaccard_join import similar_groups
+from fixturehouse.llm.jaccard_join import SKETCH, bits_apart, folded, similar_groups, sketch_of
 from fixturehouse.llm.repeated_passages import without_repeats
 
 
@@ -86,3 +89,23 @@ def test_items_with_a_common_opening(spark, words):
 
 def test_empty_tables(nothing):
     assert without_repeats(nothing).count() == similar_groups(nothing).count() == 0
+
+
+def test_folded_sketches_bound_the_difference_too(spark):
+    rng = np.random.default_rng(3)
+    grams = np.unique(rng.integers(0, 1 << 62, 900).astype(np.uint64))
+    rows = [(sketch_of(grams[:-k]).tolist(), sketch_of(grams[k:]).tolist(), 2 * k) for k in (1, 40, 300)]
+    pairs = spark.createDataFrame(rows, "x array<long>, y array<long>, apart int")
+    short = pairs.select(folded("x").alias("fx"), folded("y").alias("fy"), bits_apart("x", "y").alias("whole"), "apart")
+    for row in short.withColumn("part", bits_apart("fx", "fy")).collect():
+        assert len(row.fx) == SKETCH // 256
+        assert 0 < row.part <= row.whole <= row.apart
+
+
+def test_python_code_gets_few_rows_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    got = [r.n for r in stored(spark.range(0, 3500, 1, 1).mapInArrow(sizes, "n long")).collect()]
+    assert sum(got) == 3500 and max(got) <= BATCH_ROWS
