@@ -157,3 +157,11 @@ def test_counters_are_stored_while_runs_land(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.land(*builders.worked_example(spark), [RUN], count=True)
     assert _rows(storage.read(spark, wh.root, "_staging/counters")) == [(RUN, 3, 4, 2, 1, 0)]
+
+
+def test_landing_writes_each_document_once(spark, tmp_path):
+    ledger, ids, calls = builders.worked_example(spark)
+    Warehouse(spark, str(tmp_path)).land(ledger, ids, calls, [RUN])
+    for table in ("raw_events", "raw_series", "raw_markets"):
+        written = [str(p.relative_to(tmp_path)) for p in tmp_path.rglob("*.parquet") if table in p.parts and "manifest" not in p.parts]
+        assert written and all(p.startswith(f"bronze/{table}/data/") for p in written)
