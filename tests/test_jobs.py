@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixturehouse.plans.bronze import Bronze
-from fixturehouse.plans.jobs import GateFailed, StoredBronze, Warehouse
+from fixturehouse.plans.jobs import GateFailed, StoredBronze, TypedRows, Warehouse
 from fixturehouse.streaming.ingest import StreamIngest
 from fixturehouse.streaming.outcomes import StreamDistinctSeries, StreamOutcomes
 from tests import builders
@@ -165,3 +165,15 @@ def test_landing_writes_each_document_once(spark, tmp_path):
     for table in ("raw_events", "raw_series", "raw_markets"):
         written = [str(p.relative_to(tmp_path)) for p in tmp_path.rglob("*.parquet") if table in p.parts and "manifest" not in p.parts]
         assert written and all(p.startswith(f"bronze/{table}/data/") for p in written)
+
+
+def test_typed_rows_serve_refreshes_until_a_run_lands_again(spark):
+    then = {"raw_series": set(), "raw_events": {("r1", "a"), ("r2", "b")}, "raw_markets": set()}
+    rows = spark.createDataFrame([("r1", 1), ("r2", 2), (None, 3)], "run_id string, n int")
+    typed = TypedRows(then)
+    assert typed.of(then)("events", rows) is rows
+    withdrawn = then | {"raw_events": {("r1", "a")}}
+    assert typed.covers(withdrawn)
+    assert _rows(typed.of(withdrawn)("events", rows.limit(0)).select("n")) == [(1,), (3,)]
+    assert not typed.covers(then | {"raw_events": {("r1", "c")}})
+    typed.release()
