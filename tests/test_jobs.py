@@ -177,3 +177,29 @@ def test_typed_rows_serve_refreshes_until_a_run_lands_again(spark):
     assert _rows(typed.of(withdrawn)("events", rows.limit(0)).select("n")) == [(1,), (3,)]
     assert not typed.covers(then | {"raw_events": {("r1", "c")}})
     typed.release()
+
+
+def _two_runs(spark):
+    """The worked example in two runs, the first of which looked event 1 up twice."""
+    run2 = "2026-08-03T06:00:00Z"
+    again = [{"id": "1", "title": "second lookup", "markets": [{"id": "101", "conditionId": "0xa", "question": "asked again"}]}]
+    ledger = builders.ledger(spark).unionByName(builders.ledger(spark, [(run2, builders.T0, None, "running")]))
+    ids = builders.id_lines(spark, RUN, ["1", "2", "3", "4"]).unionByName(builders.id_lines(spark, run2, ["1", "7"]))
+    late = [{"id": "7", "title": "only here", "markets": [{"id": "701", "conditionId": "0x7"}]}, {"id": "1", "title": "renamed"}]
+    calls = builders.calls(spark, [builders.event_call(1, RUN, 0, ["1", "2", "3", "4"], builders.EVENT_BODY),
+                                   builders.event_call(3, RUN, 1, ["1"], again), builders.event_call(4, run2, 0, ["1", "7"], late)],
+                           [builders.market_call(2, RUN, 0, 0, ["101", "102", "103", "201"], builders.DETAIL_BODY)])
+    return ledger, ids, calls, run2
+
+
+@pytest.mark.parametrize("lost_batch", [False, True])
+def test_kept_documents_land_as_before(spark, lost_batch):
+    ledger, ids, calls, _ = _two_runs(spark)
+    if lost_batch:  # a call without its batch still lands what it returned
+        calls = calls.withColumn("batch_id", F.when(F.col("call_id") != 3, F.col("batch_id")))
+    plain, kept = Bronze(ledger, ids, calls), Bronze(ledger, ids, calls)
+    held = kept.hold()
+    assert kept.in_place is not lost_batch
+    for table in ("raw_events", "raw_series", "raw_markets"):
+        assert _rows(getattr(kept, table).drop("ingested_at")) == _rows(getattr(plain, table).drop("ingested_at")), table
+    held.unpersist()
