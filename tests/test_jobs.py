@@ -203,3 +203,12 @@ def test_kept_documents_land_as_before(spark, lost_batch):
     for table in ("raw_events", "raw_series", "raw_markets"):
         assert _rows(getattr(kept, table).drop("ingested_at")) == _rows(getattr(plain, table).drop("ingested_at")), table
     held.unpersist()
+
+
+def test_bronze_and_captures_are_packed_closely(spark, tmp_path):
+    ledger, ids, calls, _ = _two_runs(spark)
+    job = StreamIngest(spark, str(tmp_path), ledger, ids)
+    job.handle(calls, 0)
+    for folder in ("captures", "bronze/raw_events/data", "bronze/raw_markets/data"):
+        files = list((tmp_path / folder).rglob("*.parquet"))
+        assert files and all(".zstd." in f.name for f in files), folder
